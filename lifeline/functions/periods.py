@@ -56,12 +56,12 @@ def period_ordinal(granularity: str, start) -> Column:
     raise ValueError(f"unknown granularity {granularity!r}")
 
 
-def periods_struct_array(d) -> Column:
+def periods_struct_array(d, granularities=GRANULARITIES) -> Column:
     """Array of one struct per granularity for a date: granularity,
     period_start, period_end, period_days, period_ordinal.  Exploding it
     assigns a row to all four periods in one pass over the data."""
     items = []
-    for g in GRANULARITIES:
+    for g in granularities:
         start = period_start(g, d)
         end = period_end(g, start)
         items.append(F.struct(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lifeline.functions.periods import periods_struct_array
+from lifeline.functions.periods import GRANULARITIES, periods_struct_array
 
 STATUS_COMPLETE = "complete"
 STATUS_PARTIAL_START = "partial_start"
@@ -33,14 +33,17 @@ DELTA_OFFSETS = {
 }
 
 
-def bucket_periods(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
+def bucket_periods(df: DataFrame, date_col: str = "snapshot_date",
+                   granularities=GRANULARITIES) -> DataFrame:
     """Each row once per granularity with granularity, period_start,
     period_end, period_days and period_ordinal."""
-    return (df.withColumn("__p", F.explode(periods_struct_array(F.col(date_col))))
+    arr = periods_struct_array(F.col(date_col), granularities)
+    return (df.withColumn("__p", F.explode(arr))
               .select("*", "__p.*").drop("__p"))
 
 
-def period_coverage(snapshot_dates: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
+def period_coverage(snapshot_dates: DataFrame, date_col: str = "snapshot_date",
+                    granularities=GRANULARITIES) -> DataFrame:
     """Global coverage per (granularity, period_start) from distinct days.
 
     Status, first rule wins: all days observed → complete; first observed
@@ -48,7 +51,7 @@ def period_coverage(snapshot_dates: DataFrame, date_col: str = "snapshot_date")
     day → partial_current; else partial_missing."""
     days = snapshot_dates.select(F.col(date_col).alias("snapshot_date")).distinct()
     newest = days.agg(F.max("snapshot_date").alias("__newest"))
-    cov = (bucket_periods(days)
+    cov = (bucket_periods(days, granularities=granularities)
            .groupBy("granularity", "period_start", "period_end", "period_days", "period_ordinal")
            .agg(F.count(F.lit(1)).cast("int").alias("observed_days"),
                 F.min("snapshot_date").alias("first_snapshot_date"),
@@ -64,7 +67,8 @@ def period_coverage(snapshot_dates: DataFrame, date_col: str = "snapshot_date")
 
 
 def period_aggregate(fact: DataFrame, entity: str, carry: Sequence[str],
-                     date_col: str = "snapshot_date") -> DataFrame:
+                     date_col: str = "snapshot_date",
+                     granularities=GRANULARITIES) -> DataFrame:
     """One row per (granularity, period_start, entity).
 
     level_start / level: level of the first / last row in the period;
@@ -72,7 +76,7 @@ def period_aggregate(fact: DataFrame, entity: str, carry: Sequence[str],
     <event>_events: rows with that event; lifecycle_event: new > returning
     > dormant > churned; ``carry`` columns come from the period's last row.
     """
-    rows = bucket_periods(fact, date_col)
+    rows = bucket_periods(fact, date_col, granularities)
     inside = F.col("last_login_date").between(F.col("period_start"), F.col("period_end"))
     last = F.max_by(F.struct(*[F.col(c) for c in [date_col, *carry]]), F.col(date_col))
     aggs = [
