@@ -20,12 +20,12 @@ def _norm(v, ndigits=9):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
