@@ -26,11 +26,12 @@ def odd_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from lifeline.session import build_session
+    extra = {"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false",
+             "spark.sql.execution.arrow.pyspark.enabled": "true"}
+    # Tests run locally, so a local folder stands in for the shared one.
+    extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="lifeline-ckpt-")
     s = build_session(master="local[4]", app_name="lifeline-tests", shuffle_partitions=8,
-                      extra={"spark.driver.memory": "4g",
-                             "spark.sql.execution.arrow.pyspark.enabled": "true"})
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lifeline-ckpt-"))
+                      extra=extra)
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
