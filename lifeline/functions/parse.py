@@ -30,3 +30,10 @@ def iso_date(c) -> Column:
     text = F.trim(_col(c))
     return F.when(text == "", F.lit(None).cast("date")).otherwise(
         F.try_to_date(text, ISO_DATE_FORMAT))
+
+
+def conform_json(c, schema) -> Column:
+    """JSON text → the declared struct: fields the schema does not declare
+    are dropped, declared fields the text lacks are NULL, and the text
+    ``null`` (or unparsable text) gives a NULL struct."""
+    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})

@@ -3,12 +3,19 @@ the current group dimension with its lifespan."""
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeline.functions.normalize import group_id
 from lifeline.functions.parse import iso_date
 from lifeline.operators.dedupe import keep_first
+from lifeline.operators.merge import merge_update, merge_upsert
+from lifeline.session import checkpoint_root
+from lifeline.sources import storage
 from lifeline.sources.tables import world_snapshots
 
 STALE_DAYS = 7
@@ -61,6 +68,13 @@ def group_dimension(groups: DataFrame, stale_days: int = STALE_DAYS) -> DataFram
     """One row per group id: attributes of its newest sighting (later file
     of a re-sent day wins), first and last sighting, and whether it was seen
     within ``stale_days`` of the newest day of any group."""
+    return mark_active(newest_sightings(groups).withColumn("is_active", F.lit(True))
+                       .select(*DIMENSION_COLUMNS), stale_days)
+
+
+def newest_sightings(groups: DataFrame) -> DataFrame:
+    """Per group id of a batch of group rows: attributes of its newest
+    sighting and the first and last day it was seen in the batch."""
     named = groups.withColumnRenamed("world", "world_name")
     latest = keep_first(named, ["world_id"],
                         [F.col("source_file_date").desc(),
@@ -69,13 +83,96 @@ def group_dimension(groups: DataFrame, stale_days: int = STALE_DAYS) -> DataFram
                          *[F.col(c).asc_nulls_last() for c in TIE_BREAK]])
     span = named.groupBy("world_id").agg(F.min("source_file_date").alias("first_seen_date"),
                                          F.max("source_file_date").alias("last_seen_date"))
-    newest = groups.agg(F.max("source_file_date").alias("__newest"))
-    return (latest.select("world_id", *ATTRIBUTES)
-                  .join(span, "world_id")
-                  .crossJoin(F.broadcast(newest))
-                  .withColumn("is_active",
-                              F.col("last_seen_date") >= F.date_sub(F.col("__newest"), stale_days))
-                  .select(*DIMENSION_COLUMNS))
+    return latest.select("world_id", *ATTRIBUTES).join(span, "world_id")
+
+
+def mark_active(dimension: DataFrame, stale_days: int = STALE_DAYS) -> DataFrame:
+    """is_active = seen within ``stale_days`` of the newest sighting of any
+    group (a one-row aggregate broadcast to every row)."""
+    newest = dimension.agg(F.max("last_seen_date").alias("__newest"))
+    return (dimension.crossJoin(F.broadcast(newest))
+                     .withColumn("is_active",
+                                 F.col("last_seen_date") >= F.date_sub(F.col("__newest"), stale_days))
+                     .select(*DIMENSION_COLUMNS))
+
+
+def upsert_dimension(dimension: DataFrame, groups: DataFrame,
+                     stale_days: int = STALE_DAYS) -> DataFrame:
+    """Upsert a batch of group rows newer than the dimension: matched groups
+    take the newest attributes and last sighting and keep their first
+    sighting, new groups are inserted, others stay; then stale groups are
+    marked inactive.
+
+    Folding several days in one batch gives the same rows as one day per
+    step: the newest sighting wins either way and first/last sightings are
+    a min and a max."""
+    src = newest_sightings(groups).withColumn("is_active", F.lit(True))
+    merged = merge_upsert(
+        dimension.select(*DIMENSION_COLUMNS), src.select(*DIMENSION_COLUMNS), ["world_id"],
+        set_exprs={"first_seen_date": F.least(F.col("t.first_seen_date"), F.col("s.first_seen_date")),
+                   "last_seen_date": F.greatest(F.col("t.last_seen_date"), F.col("s.last_seen_date"))})
+    return mark_active(merged, stale_days)
+
+
+def reactivate_seen(dimension: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Set inactive groups found in ``sightings`` (world_id, source_file_date)
+    active again, with last_seen_date the later of both; active groups,
+    unmatched groups and every other column stay as they are."""
+    return merge_update(
+        dimension, sightings, ["world_id"],
+        {"is_active": F.lit(True),
+         "last_seen_date": F.greatest(F.col("t.last_seen_date"), F.col("s.source_file_date"))},
+        condition=~F.col("t.is_active"))
+
+
+class DimensionStore:
+    """Versions of the group dimension, one folder per high-water day."""
+
+    PREFIX = "upto="
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def version(self, day: dt.date) -> str:
+        return f"{self.root}/{self.PREFIX}{day.isoformat()}"
+
+    def watermark(self, spark: SparkSession) -> dt.date | None:
+        days = [dt.date.fromisoformat(n[len(self.PREFIX):])
+                for n in storage.list_dirs(spark, self.root) if n.startswith(self.PREFIX)]
+        done = [d for d in days if storage.exists(spark, self.version(d) + "/_SUCCESS")]
+        return max(done) if done else None
+
+
+def maintain_group_dimension(spark: SparkSession, groups: DataFrame, store: DimensionStore,
+                             stale_days: int = STALE_DAYS) -> DataFrame:
+    """Resume from the stored high-water day, upsert every newer day of
+    ``groups`` and store the new version (the old ones stay readable).
+    Returns the current dimension."""
+    mark = store.watermark(spark)
+    if mark is None:
+        current = newest_sightings(groups.limit(0)).withColumn("is_active", F.lit(True)) \
+            .select(*DIMENSION_COLUMNS)
+        batch = groups
+    else:
+        current = spark.read.parquet(store.version(mark))
+        batch = groups.where(F.col("source_file_date") > F.lit(mark))
+    top = batch.agg(F.max("source_file_date")).first()[0]
+    if top is None:
+        return current
+    upsert_dimension(current, batch, stale_days).write.mode("overwrite").parquet(store.version(top))
+    return spark.read.parquet(store.version(top))
+
+
+def group_dimension_store(spark: SparkSession, base_dir: str) -> DimensionStore:
+    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
+    return DimensionStore(os.path.join(checkpoint_root(spark), f"group-dimension-{key}"))
+
+
+def group_dimension_lifespan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current group dimension, kept up to date incrementally from the
+    group lists in ``base_dir``."""
+    groups = normalize_groups(world_snapshots(spark, base_dir))
+    return maintain_group_dimension(spark, groups, group_dimension_store(spark, base_dir))
 
 
 def group_dimension_of(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -113,6 +113,12 @@ def load_history(spark: SparkSession, raw: DataFrame, history_dir: str,
     return files
 
 
+def file_row_counts(history: DataFrame) -> DataFrame:
+    """Rows stored per snapshot file: the check that a file was loaded once
+    and whole."""
+    return history.groupBy("snapshot_id", "source_file_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def entity_snapshot_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed history rows of every raw entity row."""
     return normalize_entities(character_snapshots(spark, base_dir)).select(*HISTORY_COLUMNS)
