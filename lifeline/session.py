@@ -40,19 +40,21 @@ def build_session(master: str | None = None, app_name: str = "lifeline",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the
+    SparkContext's checkpoint folder when only that was set).
 
     Jobs that cut lineage or keep state between runs write below it, so on a
     cluster it must be a shared file system.  The setting is read from the
     session; a caller (a test, a local run) sets it when it is missing.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "before running jobs that keep state")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
