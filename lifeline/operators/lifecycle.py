@@ -18,6 +18,22 @@ ACTIVE_DAYS = 7
 DORMANT_DAYS = 30
 
 
+# Day number column that every window of the fact orders by: one shared
+# sort per entity instead of one per window expression.
+DAY_NUMBER = "__day_number"
+
+
+def with_day_number(df: DataFrame, date_col: str) -> DataFrame:
+    if DAY_NUMBER in df.columns:
+        return df
+    return df.withColumn(DAY_NUMBER, F.unix_date(F.col(date_col)))
+
+
+def _by_day(entity: str, df: DataFrame, date_col: str):
+    order = F.col(DAY_NUMBER) if DAY_NUMBER in df.columns else F.col(date_col)
+    return Window.partitionBy(entity).orderBy(order)
+
+
 def calendar_lag_delta(df: DataFrame, entity: str, value: str = "level",
                        date_col: str = "snapshot_date",
                        days: Sequence[int] = LAG_DAYS,
@@ -26,14 +42,15 @@ def calendar_lag_delta(df: DataFrame, entity: str, value: str = "level",
     calendar days earlier; NULL when there is no row on that exact day.
 
     A RANGE frame ``[-N, -N]`` over the day number selects exactly that row
-    (one row per entity and day), replacing N self-joins by one window."""
-    day = F.unix_date(F.col(date_col))
-    base = Window.partitionBy(entity).orderBy(day)
+    (one row per entity and day), replacing N self-joins."""
+    added = DAY_NUMBER not in df.columns
+    df = with_day_number(df, date_col)
+    base = Window.partitionBy(entity).orderBy(F.col(DAY_NUMBER))
     out = df
     for n in days:
         past = F.max(F.col(value)).over(base.rangeBetween(-n, -n))
         out = out.withColumn(f"{prefix}{n}d", (F.col(value) - past).cast("int"))
-    return out
+    return out.drop(DAY_NUMBER) if added else out
 
 
 def activity_flags(df: DataFrame, last_activity: str = "last_login_at",
@@ -75,7 +92,7 @@ def lifecycle_stage(df: DataFrame, entity: str, date_col: str = "snapshot_date",
     base = (F.when(g <= active_days, F.lit("active"))
               .when(g <= dormant_days, F.lit("dormant"))
               .otherwise(F.lit("churned")))
-    w = Window.partitionBy(entity).orderBy(F.col(date_col))
+    w = _by_day(entity, df, date_col)
     prev_base = F.lag(F.col("__base")).over(w)
     stage = (F.when(F.col(date_col) == F.col("first_seen_date"), F.lit("new"))
                .when((F.col("__base") == "active") & prev_base.isin("dormant", "churned"),
@@ -89,7 +106,7 @@ def lifecycle_event(df: DataFrame, entity: str, date_col: str = "snapshot_date")
     with the stage, 'dormant' right after an active row, 'churned' right
     after a dormant row; otherwise NULL (jumps such as active → churned emit
     nothing)."""
-    w = Window.partitionBy(entity).orderBy(F.col(date_col))
+    w = _by_day(entity, df, date_col)
     prev = F.lag(F.col("lifecycle_stage")).over(w)
     stage = F.col("lifecycle_stage")
     event = (F.when(F.col(date_col) == F.col("first_seen_date"), F.lit("new"))
@@ -112,11 +129,11 @@ def behavior_fact(daily: DataFrame, entity: str, date_col: str = "snapshot_date"
     ``first_seen_col`` names an existing column that already carries the
     entity's first day (for incremental runs over a lookback slice); when it
     is None the first day is the minimum over ``daily``."""
-    out = calendar_lag_delta(daily, entity, date_col=date_col)
+    out = calendar_lag_delta(with_day_number(daily, date_col), entity, date_col=date_col)
     if first_seen_col is None:
         out = first_seen(out, entity, date_col)
     elif first_seen_col != "first_seen_date":
         out = out.withColumn("first_seen_date", F.col(first_seen_col))
     out = activity_flags(out, date_col=date_col)
     out = lifecycle_stage(out, entity, date_col)
-    return lifecycle_event(out, entity, date_col)
+    return lifecycle_event(out, entity, date_col).drop(DAY_NUMBER)
