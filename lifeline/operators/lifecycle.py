@@ -117,9 +117,11 @@ def lifecycle_event(df: DataFrame, entity: str, date_col: str = "snapshot_date")
 
 
 def first_seen(df: DataFrame, entity: str, date_col: str = "snapshot_date") -> DataFrame:
-    """Earliest day of the entity within the frame given."""
-    return df.withColumn("first_seen_date",
-                         F.min(F.col(date_col)).over(Window.partitionBy(entity)))
+    """Earliest day of the entity within the frame given (over the whole
+    ordered partition, so it shares the sort of the other fact windows)."""
+    w = _by_day(entity, df, date_col).rowsBetween(Window.unboundedPreceding,
+                                                   Window.unboundedFollowing)
+    return df.withColumn("first_seen_date", F.min(F.col(date_col)).over(w))
 
 
 def behavior_fact(daily: DataFrame, entity: str, date_col: str = "snapshot_date",
