@@ -86,3 +86,30 @@ def test_enrichment_attaches_ids_by_interval(spark, folded):
     out = {r["name"]: r["character_id"] for r in plan.enrich_with_identity(
         history, plan.latest_state(spark, folded), plan.latest_identity(spark, folded)).collect()}
     assert out == {"Gamma": new_id("Beta", D1), "Nobody": None}
+
+
+def test_unify_merges_the_nearest_duplicate_into_the_oldest(spark):
+    d = dt.date
+    ident = spark.createDataFrame([
+        ("a", "Same", "W1", ["Same"], ["Same"], d(2026, 1, 1), d(2026, 1, 10), None, False,
+         d(2026, 1, 1), [], None),
+        ("b", "Same", "W1", ["Same"], ["Same", "Old"], d(2026, 1, 5), d(2026, 1, 20), None, False,
+         d(2026, 1, 5), [], None),
+        ("c", "Same", "W1", ["Same"], ["Same"], d(2027, 3, 1), d(2027, 3, 1), None, False,
+         d(2027, 3, 1), [], None),
+        ("e", "Same", "W2", ["Same"], ["Same"], d(2026, 1, 2), d(2026, 1, 2), None, False,
+         d(2026, 1, 2), [], None),
+    ], idn.IDENTITY_SCHEMA)
+    state = spark.createDataFrame([
+        ("a", "Same", "W1", idn.OBSERVED_CURRENT, d(2026, 1, 1), d(2026, 1, 10), True,
+         d(2026, 1, 1), "observed"),
+        ("b", "Same", "W1", idn.OBSERVED_CURRENT, d(2026, 1, 5), d(2026, 1, 20), True,
+         d(2026, 1, 5), "observed"),
+    ], idn.STATE_SCHEMA)
+    new_ident, new_state = idn.unify_duplicates(ident, state)
+    rows = {r["character_id"]: r for r in new_ident.collect()}
+    # "c" is too far from the others in time and "e" is in another group.
+    assert set(rows) == {"a", "c", "e"}
+    assert rows["a"]["merged_ids"] == ["b"] and set(rows["a"]["all_names"]) == {"Same", "Old"}
+    assert rows["a"]["last_seen_date"] == d(2026, 1, 20)
+    assert {r["character_id"] for r in new_state.collect()} == {"a"}
