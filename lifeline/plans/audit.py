@@ -10,7 +10,7 @@ from lifeline.functions.normalize import group_id
 from lifeline.functions.periods import GRANULARITIES, period_start
 from lifeline.operators.periods import STATUS_PARTIAL_MISSING, period_aggregate
 from lifeline.plans.calendar import build_calendar_from
-from lifeline.plans.daily import FACT_SQL, behavior_by_name, daily_rows
+from lifeline.plans.daily import FACT_SQL, daily_rows, published_behavior
 from lifeline.plans.groups import GROUPS_CTE, group_dimension, normalize_groups
 from lifeline.plans.periodic import CARRY, COVERAGE_CTE, PERIODIC_SQL, coverage_of
 from lifeline.sources.tables import character_snapshots, world_snapshots
@@ -65,7 +65,7 @@ def audit_entity_daily(spark: SparkSession, base_dir: str, entity: DataFrame | N
     """One entity's daily fact rows with its group's location and PvP type
     (default entity: the most observed one)."""
     snaps = character_snapshots(spark, base_dir)
-    fact = behavior_by_name(snaps)
+    fact = published_behavior(spark, base_dir)
     who = entity if entity is not None else busiest_entity(daily_rows(snaps))
     dim = group_dimension(normalize_groups(world_snapshots(spark, base_dir))).select(
         "world_id", "location", "pvp_type")
@@ -82,7 +82,7 @@ def audit_entity_periodic(spark: SparkSession, base_dir: str, entity: DataFrame
                           granularity: str = "Month") -> DataFrame:
     """One entity's periodic rows of one granularity with period status."""
     snaps = character_snapshots(spark, base_dir)
-    fact = behavior_by_name(snaps)
+    fact = published_behavior(spark, base_dir)
     who = entity if entity is not None else busiest_entity(daily_rows(snaps))
     agg = period_aggregate(fact.join(F.broadcast(who), "entity", "left_semi"), "entity", CARRY,
                            granularities=[granularity]).withColumnRenamed("period_event", "lifecycle_event")

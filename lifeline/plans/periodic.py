@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from lifeline.operators.periods import (
     bucket_periods, period_aggregate, period_coverage, period_deltas,
 )
-from lifeline.plans.daily import FACT_SQL, behavior_by_name
-from lifeline.sources.tables import character_snapshots
+from lifeline.plans.daily import FACT_SQL, behavior_by_name, published_behavior
+from lifeline.plans.publish import published
+from lifeline.sources.tables import character_snapshots, snapshots_path
 
 # Attributes taken from the entity's last daily row in a period.
 CARRY = ["level", "lifecycle_stage", "days_since_last_login", "last_login_date",
@@ -56,10 +57,19 @@ def periodic_by_name(snapshots: DataFrame) -> DataFrame:
     return periodic_fact(behavior_by_name(snapshots), coverage_of(snapshots), "entity")
 
 
+def published_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-entity period aggregate of every granularity (by name), built
+    once per version of the raw entity table; rows are clustered by
+    granularity so that reading one granularity skips the others."""
+    def build():
+        return (period_aggregate(published_behavior(spark, base_dir), "entity", CARRY)
+                .withColumnRenamed("period_event", "lifecycle_event"))
+    return published(spark, [snapshots_path(base_dir)], "periods_by_name", build,
+                     cluster_by="granularity")
+
+
 def _agg_by_name(spark, base_dir) -> DataFrame:
-    snaps = character_snapshots(spark, base_dir)
-    return period_aggregate(behavior_by_name(snaps), "entity", CARRY) \
-        .withColumnRenamed("period_event", "lifecycle_event")
+    return published_periods(spark, base_dir)
 
 
 # --- registered queries -----------------------------------------------------

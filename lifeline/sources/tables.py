@@ -17,7 +17,15 @@ RAW_TABLES = ("character_snapshots", "ranking_pages", "world_snapshots",
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(base_dir, name))
+
+
+def table_path(base_dir: str, name: str) -> str:
+    return os.path.join(base_dir, f"{name}.parquet")
+
+
+def snapshots_path(base_dir: str) -> str:
+    return table_path(base_dir, "character_snapshots")
 
 
 def character_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
