@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifeline.llm.components import connected_components
-from lifeline.llm.hashing import mix, text_chunks, word_hashes
+from lifeline.llm.hashing import distinct, mix, text_chunks, word_hashes
 from lifeline.llm.workspace import Workspace
 
 WORDS = 5
@@ -56,7 +56,7 @@ def shingle_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
         for start, end in zip(first[:-1], first[1:], strict=True):
             n = end - start
             if n >= words:
-                yield np.unique(runs[start:end - words + 1])
+                yield distinct(runs[start:end - words + 1])
             elif n:
                 yield mix((h[start:end] * weights[:n]).sum(keepdims=True) + np.uint64(n))
             else:
@@ -86,7 +86,7 @@ def block_keys(shingles: np.ndarray, bands: np.ndarray, threshold: tuple[int, in
             np.bitwise_xor.at(flipped, at, mix(x[near]))
             place = mix(np.arange(len(flipped), dtype=np.uint64) + np.uint64((band << 40) + (draw << 20) + 7))
             keys.append(mix(flipped ^ place)[np.bincount(at, minlength=len(flipped)) > 1])
-    return np.unique(np.concatenate(keys)) if keys else shingles[:0]
+    return distinct(np.concatenate(keys)) if keys else shingles[:0]
 
 
 def _sketches(words: int, threshold: tuple[int, int]):
