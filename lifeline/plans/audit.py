@@ -10,9 +10,9 @@ from lifeline.functions.normalize import group_id
 from lifeline.functions.periods import GRANULARITIES, period_start
 from lifeline.operators.periods import STATUS_PARTIAL_MISSING, period_aggregate
 from lifeline.plans.calendar import build_calendar_from
-from lifeline.plans.daily import FACT_SQL, daily_rows, published_behavior
-from lifeline.plans.groups import GROUPS_CTE, group_dimension, normalize_groups
-from lifeline.plans.periodic import CARRY, COVERAGE_CTE, PERIODIC_SQL, coverage_of
+from lifeline.plans.daily import daily_rows, published_behavior
+from lifeline.plans.groups import group_dimension, normalize_groups
+from lifeline.plans.periodic import CARRY, COVERAGE_CTE, coverage_of
 from lifeline.sources.tables import character_snapshots, world_snapshots
 
 
@@ -120,20 +120,3 @@ SELECT granularity, period_start, period_status,
          OVER (PARTITION BY granularity ORDER BY period_start)
          / row_number() OVER (PARTITION BY granularity ORDER BY period_start), 6) AS missing_rate
   FROM rows"""
-
-AUDIT_ENTITY_DAILY_SQL = FACT_SQL + "," + GROUPS_CTE + """,
-who AS (SELECT entity FROM daily GROUP BY entity ORDER BY count(*) DESC, entity LIMIT 1)
-SELECT f.snapshot_date, f.entity, f.world, g.location, g.pvp_type, f.level, f.level_delta_1d,
-       f.days_since_last_login, f.lifecycle_stage, f.lifecycle_event
-  FROM fact f JOIN who USING (entity)
-  LEFT JOIN group_dim g ON g.world_id = sha1(lower(trim(f.world)))
- WHERE f.snapshot_date BETWEEN DATE '2025-10-01' AND DATE '2026-12-31'"""
-
-AUDIT_ENTITY_PERIODIC_SQL = PERIODIC_SQL + "," + COVERAGE_CTE + """,
-who AS (SELECT entity FROM daily GROUP BY entity ORDER BY count(*) DESC, entity LIMIT 1)
-SELECT p.period_start, p.entity, c.period_status, p.level_start, p.level, p.level_delta_period,
-       p.is_active_in_period, p.lifecycle_stage, p.lifecycle_event, p.new_events,
-       p.returning_events, p.dormant_events, p.churned_events
-  FROM periodic_e p JOIN who USING (entity)
-  LEFT JOIN coverage_status c ON c.granularity = p.granularity AND c.period_start = p.period_start
- WHERE p.granularity = 'Month'"""

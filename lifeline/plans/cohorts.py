@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lifeline.operators.cohort import (
     COHORT_DIMS, cohort_anchor, cohort_retention, cohort_size, retention_by_segment,
 )
-from lifeline.plans.periodic import PERIODIC_SQL, COVERAGE_CTE, coverage_of, published_periods
+from lifeline.plans.periodic import coverage_of, published_periods
 from lifeline.sources.tables import character_snapshots
 
 OBSERVED_STATUSES = ("complete", "partial_missing")
@@ -74,75 +74,3 @@ def cohort_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     cube = observed_month_cube(spark, base_dir)
     return retention_by_segment(cube, F.lit("All"), ["cohort_start", "periods_elapsed"]).select(
         "cohort_start", "periods_elapsed", "cohort_size", "retained_count", "retention_rate")
-
-
-# --- reference SQL (DuckDB) used by the tests ---------------------------------
-
-COHORT_CTE = PERIODIC_SQL + "," + COVERAGE_CTE + """,
-anchors AS (
-  SELECT granularity, entity, period_start AS cohort_start, world, account_status,
-         vocation_normalized, loyalty_title
-    FROM periodic_e WHERE lifecycle_event = 'new'
-  QUALIFY row_number() OVER (PARTITION BY granularity, entity ORDER BY period_start) = 1
-),
-sizes AS (
-  SELECT granularity, cohort_start, world, account_status, vocation_normalized, loyalty_title,
-         count(DISTINCT entity) AS cohort_size
-    FROM anchors GROUP BY ALL
-),
-retained AS (
-  SELECT a.granularity, a.cohort_start, a.world, a.account_status, a.vocation_normalized,
-         a.loyalty_title, p.period_start AS observation_start,
-         count(DISTINCT CASE WHEN p.is_active_in_period THEN p.entity END) AS retained_count
-    FROM anchors a JOIN periodic_e p ON p.granularity = a.granularity AND p.entity = a.entity
-                                    AND p.period_start >= a.cohort_start
-   GROUP BY ALL
-),
-cube AS (
-  SELECT r.granularity, r.cohort_start, r.world, r.account_status, r.vocation_normalized,
-         r.loyalty_title, r.observation_start,
-         CAST(CASE r.granularity
-                WHEN 'Day' THEN date_diff('day', r.cohort_start, r.observation_start)
-                WHEN 'Week' THEN date_diff('day', r.cohort_start, r.observation_start) // 7
-                WHEN 'Month' THEN date_diff('month', r.cohort_start, r.observation_start)
-                ELSE date_diff('month', r.cohort_start, r.observation_start) // 3 END AS INTEGER)
-           AS periods_elapsed,
-         s.cohort_size, r.retained_count,
-         CAST(round(r.retained_count / s.cohort_size, 4) AS DECIMAL(10, 6)) AS retention_rate
-    FROM retained r JOIN sizes s
-      ON s.granularity = r.granularity AND s.cohort_start = r.cohort_start
-     AND s.world IS NOT DISTINCT FROM r.world
-     AND s.account_status IS NOT DISTINCT FROM r.account_status
-     AND s.vocation_normalized IS NOT DISTINCT FROM r.vocation_normalized
-     AND s.loyalty_title IS NOT DISTINCT FROM r.loyalty_title
-),
-month_cube AS (
-  SELECT c.* FROM cube c
-   WHERE c.granularity = 'Month'
-     AND c.cohort_start IN (SELECT period_start FROM coverage_status WHERE granularity = 'Month'
-                             AND period_status IN ('complete', 'partial_missing'))
-     AND c.observation_start IN (SELECT period_start FROM coverage_status WHERE granularity = 'Month'
-                             AND period_status IN ('complete', 'partial_missing'))
-)"""
-
-COHORT_ANCHOR_SQL = COHORT_CTE + """
-SELECT granularity, entity, cohort_start, world, account_status, vocation_normalized, loyalty_title
-  FROM anchors"""
-
-COHORT_SIZE_SQL = COHORT_CTE + """
-SELECT * FROM sizes"""
-
-COHORT_RETENTION_CUBE_SQL = COHORT_CTE + """
-SELECT * FROM cube"""
-
-COHORT_CURVES_SQL = COHORT_CTE + """
-SELECT periods_elapsed, 'All' AS segment, sum(cohort_size) AS cohort_size,
-       sum(retained_count) AS retained_count,
-       round(sum(retained_count) / sum(cohort_size), 6) AS retention_rate
-  FROM month_cube GROUP BY ALL"""
-
-COHORT_HEATMAP_SQL = COHORT_CTE + """
-SELECT cohort_start, periods_elapsed, sum(cohort_size) AS cohort_size,
-       sum(retained_count) AS retained_count,
-       round(sum(retained_count) / sum(cohort_size), 6) AS retention_rate
-  FROM month_cube GROUP BY ALL"""

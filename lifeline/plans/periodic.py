@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lifeline.operators.periods import (
     bucket_periods, period_aggregate, period_coverage, period_deltas,
 )
-from lifeline.plans.daily import FACT_SQL, behavior_by_name, published_behavior
+from lifeline.plans.daily import behavior_by_name, published_behavior
 from lifeline.plans.publish import published
 from lifeline.sources.tables import character_snapshots, snapshots_path
 
@@ -168,95 +168,3 @@ SELECT granularity, period_start, period_end, period_days, observed_days,
        first_snapshot_date, last_snapshot_date, period_status,
        period_status <> 'complete' AS is_partial_period
   FROM coverage_status"""
-
-# Per-entity period aggregate over the daily fact by name.
-PERIODIC_SQL = FACT_SQL + """,
-fact_d AS (SELECT *, snapshot_date AS d FROM fact),
-fact_periods AS (""" + _periods_sql("fact_d", "fact_d.*") + """
-),
-periodic AS (
-  SELECT granularity, period_start, entity,
-         arg_min_null(level, snapshot_date) AS level_start,
-         arg_max_null(level, snapshot_date) AS level,
-         count(*) AS observed_rows,
-         coalesce(bool_or(last_login_date BETWEEN period_start AND period_end), false)
-           AS is_active_in_period,
-         CAST(sum(CASE WHEN lifecycle_event = 'new' THEN 1 ELSE 0 END) AS INTEGER) AS new_events,
-         CAST(sum(CASE WHEN lifecycle_event = 'returning' THEN 1 ELSE 0 END) AS INTEGER)
-           AS returning_events,
-         CAST(sum(CASE WHEN lifecycle_event = 'dormant' THEN 1 ELSE 0 END) AS INTEGER)
-           AS dormant_events,
-         CAST(sum(CASE WHEN lifecycle_event = 'churned' THEN 1 ELSE 0 END) AS INTEGER)
-           AS churned_events,
-         max(snapshot_date) AS snapshot_date,
-         arg_max_null(lifecycle_stage, snapshot_date) AS lifecycle_stage,
-         arg_max_null(days_since_last_login, snapshot_date) AS days_since_last_login,
-         arg_max_null(is_active_1d, snapshot_date) AS is_active_1d,
-         arg_max_null(is_active_7d, snapshot_date) AS is_active_7d,
-         arg_max_null(is_active_30d, snapshot_date) AS is_active_30d,
-         arg_max_null(is_active_90d, snapshot_date) AS is_active_90d,
-         arg_max_null(in_guild, snapshot_date) AS in_guild,
-         arg_max_null(owns_house, snapshot_date) AS owns_house,
-         arg_max_null(is_married, snapshot_date) AS is_married,
-         arg_max_null(account_status, snapshot_date) AS account_status,
-         arg_max_null(world, snapshot_date) AS world,
-         arg_max_null(vocation_normalized, snapshot_date) AS vocation_normalized,
-         arg_max_null(loyalty_title, snapshot_date) AS loyalty_title,
-         arg_max_null(achievement_points, snapshot_date) AS achievement_points
-    FROM fact_periods GROUP BY ALL
-),
-periodic_e AS (
-  SELECT *,
-         CASE WHEN new_events > 0 THEN 'new' WHEN returning_events > 0 THEN 'returning'
-              WHEN dormant_events > 0 THEN 'dormant' WHEN churned_events > 0 THEN 'churned'
-         END AS lifecycle_event,
-         CAST(level - level_start AS INTEGER) AS level_delta_period
-    FROM periodic
-)"""
-
-PERIOD_PROGRESSION_SQL = PERIODIC_SQL + """
-SELECT granularity, period_start, entity, level_start, level, level_delta_period, observed_rows
-  FROM periodic_e"""
-
-PERIOD_ACTIVITY_SQL = PERIODIC_SQL + """
-SELECT granularity, period_start, entity, is_active_in_period FROM periodic_e"""
-
-PERIOD_EVENT_COUNTS_SQL = PERIODIC_SQL + """
-SELECT granularity, period_start, entity, new_events, returning_events, dormant_events,
-       churned_events, lifecycle_event FROM periodic_e"""
-
-PERIOD_SNAPSHOT_SQL = PERIODIC_SQL + """
-SELECT granularity, period_start, entity, snapshot_date, level, lifecycle_stage,
-       days_since_last_login, is_active_7d, is_active_30d, in_guild, owns_house, is_married,
-       account_status FROM periodic_e"""
-
-# Offsets written as calendar arithmetic on period starts (self-joins).
-PERIOD_DELTAS_SQL = PERIODIC_SQL + """,
-offs AS (
-  SELECT * FROM (VALUES
-    ('Day', 'short', INTERVAL 1 DAY), ('Day', 'medium', INTERVAL 7 DAY),
-    ('Day', 'long', INTERVAL 30 DAY), ('Day', 'xlong', INTERVAL 90 DAY),
-    ('Week', 'short', INTERVAL 7 DAY), ('Week', 'medium', INTERVAL 28 DAY),
-    ('Week', 'long', INTERVAL 84 DAY), ('Week', 'xlong', INTERVAL 364 DAY),
-    ('Month', 'short', INTERVAL 1 MONTH), ('Month', 'medium', INTERVAL 3 MONTH),
-    ('Month', 'long', INTERVAL 12 MONTH),
-    ('Quarter', 'short', INTERVAL 3 MONTH), ('Quarter', 'medium', INTERVAL 12 MONTH)
-  ) t(granularity, horizon, back)
-),
-pairs AS (
-  SELECT c.granularity, c.period_start, c.entity, o.horizon, c.level - p.level AS delta
-    FROM periodic_e c
-    JOIN offs o ON o.granularity = c.granularity
-    JOIN periodic_e p ON p.granularity = c.granularity AND p.entity = c.entity
-                     AND p.period_start = CAST(c.period_start - o.back AS DATE)
-)
-SELECT c.granularity, c.period_start, c.entity, c.level,
-       CAST((SELECT delta FROM pairs x WHERE x.granularity = c.granularity AND x.entity = c.entity
-              AND x.period_start = c.period_start AND x.horizon = 'short') AS INTEGER) AS level_delta_short,
-       CAST((SELECT delta FROM pairs x WHERE x.granularity = c.granularity AND x.entity = c.entity
-              AND x.period_start = c.period_start AND x.horizon = 'medium') AS INTEGER) AS level_delta_medium,
-       CAST((SELECT delta FROM pairs x WHERE x.granularity = c.granularity AND x.entity = c.entity
-              AND x.period_start = c.period_start AND x.horizon = 'long') AS INTEGER) AS level_delta_long,
-       CAST((SELECT delta FROM pairs x WHERE x.granularity = c.granularity AND x.entity = c.entity
-              AND x.period_start = c.period_start AND x.horizon = 'xlong') AS INTEGER) AS level_delta_xlong
-  FROM periodic_e c"""

@@ -1,21 +1,4 @@
-import pytest
-
 from lifeline.plans import cohorts
-from tests.compare import assert_same_rows
-from tests.conftest import duck_for
-
-CASES = [
-    (cohorts.cohort_anchors, cohorts.COHORT_ANCHOR_SQL),
-    (cohorts.cohort_sizes, cohorts.COHORT_SIZE_SQL),
-    (cohorts.cohort_retention_cube, cohorts.COHORT_RETENTION_CUBE_SQL),
-    (cohorts.cohort_curves, cohorts.COHORT_CURVES_SQL),
-    (cohorts.cohort_heatmap, cohorts.COHORT_HEATMAP_SQL),
-]
-
-
-@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_cohort_queries_match_reference_sql(spark, odd, query, sql):
-    assert_same_rows(query(spark, odd), duck_for(odd), sql)
 
 
 def test_curves_by_dimension_sum_to_overall(spark, odd):

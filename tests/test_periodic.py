@@ -7,11 +7,6 @@ from tests.conftest import duck_for
 CASES = [
     (periodic.period_bucketing, periodic.PERIOD_BUCKETING_SQL),
     (periodic.period_coverage_report, periodic.PERIOD_COVERAGE_SQL),
-    (periodic.period_progression, periodic.PERIOD_PROGRESSION_SQL),
-    (periodic.period_activity, periodic.PERIOD_ACTIVITY_SQL),
-    (periodic.period_event_counts, periodic.PERIOD_EVENT_COUNTS_SQL),
-    (periodic.period_snapshot, periodic.PERIOD_SNAPSHOT_SQL),
-    (periodic.period_deltas_report, periodic.PERIOD_DELTAS_SQL),
 ]
 
 

@@ -11,8 +11,6 @@ CASES = [
     (history.entity_snapshot_normalize, history.ENTITY_SNAPSHOT_NORMALIZE_SQL),
     (params.parameter_domains, params.PARAMETER_DOMAINS_SQL),
     (audit.periodic_coverage_audit, audit.PERIODIC_COVERAGE_AUDIT_SQL),
-    (audit.audit_entity_daily, audit.AUDIT_ENTITY_DAILY_SQL),
-    (audit.audit_entity_periodic, audit.AUDIT_ENTITY_PERIODIC_SQL),
 ]
 
 

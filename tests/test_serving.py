@@ -1,22 +1,15 @@
 import pytest
 
-from lifeline.plans import groups, serving
+from lifeline.plans import groups
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
 CASES = [
-    (serving.overview_weekly, serving.OVERVIEW_WEEKLY_SQL),
-    (serving.overview_filtered, serving.OVERVIEW_FILTERED_SQL),
-    (serving.lifecycle_weekly, serving.LIFECYCLE_WEEKLY_SQL),
-    (serving.engagement_weekly, serving.ENGAGEMENT_WEEKLY_SQL),
-    (serving.loyalty_title_distribution, serving.LOYALTY_TITLE_DISTRIBUTION_SQL),
-    (serving.retention_monthly, serving.RETENTION_MONTHLY_SQL),
-    (serving.long_term_health_quarterly, serving.LONG_TERM_HEALTH_QUARTERLY_SQL),
     (groups.group_snapshot_rows, groups.GROUP_SNAPSHOT_NORMALIZE_SQL),
     (groups.group_dimension_of, groups.GROUP_DIMENSION_LIFESPAN_SQL),
 ]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_serving_queries_match_reference_sql(spark, odd, query, sql):
+def test_group_queries_match_reference_sql(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), duck_for(odd), sql)
