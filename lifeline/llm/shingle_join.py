@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeline.llm.components import connected_components
@@ -170,10 +170,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: tuple[int, i
     sets = work.save(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")), "sets")
     nodes = work.save(sketches.join(sets.withColumn("doc_id", F.col("node")), [*same, "doc_id"], "left_semi"), "nodes")
 
-    of_key = Window.partitionBy("key")
-    shared = nodes.select(F.explode("keys").alias("key"), F.col("doc_id").alias("node")) \
-        .withColumn("hub", F.min("node").over(of_key)).withColumn("last", F.max("node").over(of_key)) \
-        .where("hub < last").select("key", "node", "hub")
+    # A join, not a window: Spark can split a key that very many nodes share.
+    keyed = nodes.select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"))
+    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")) \
+        .where("hub < last").select("key", "hub")
+    shared = keyed.join(hubs, "key").select("key", "node", "hub")
     shared = work.save(shared, "shared")
     side = lambda s: nodes.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"),
                                   F.col("bits").alias(f"bits_{s}"))
