@@ -19,13 +19,9 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trimmed(c) -> Column:
-    return F.trim(_col(c))
-
-
 def is_blank(c) -> Column:
-    """NULL or empty after trimming white space."""
-    return _col(c).isNull() | (F.trim(_col(c)) == "")
+    """NULL, empty or nothing but white space (tabs and line ends too)."""
+    return _col(c).isNull() | ~_col(c).rlike(r"\S")
 
 
 def none_to_null(c) -> Column:

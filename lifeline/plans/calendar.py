@@ -7,8 +7,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from lifeline.sources import storage
 from lifeline.sources.tables import character_snapshots
 
 
@@ -80,10 +80,7 @@ def build_calendar_from(dates: DataFrame, date_col: str = "source_file_date",
 
 def is_seeded(spark: SparkSession, path: str) -> bool:
     """True when a calendar is already stored at ``path``."""
-    try:
-        return not spark.read.parquet(path).isEmpty()
-    except AnalysisException:
-        return False
+    return storage.exists(spark, path) and not spark.read.schema("full_date date").parquet(path).isEmpty()
 
 
 def seed_calendar(spark: SparkSession, path: str, start: dt.date | str,

@@ -164,7 +164,7 @@ def maintain_group_dimension(spark: SparkSession, groups: DataFrame, store: Dime
 
 
 def group_dimension_store(spark: SparkSession, base_dir: str) -> DimensionStore:
-    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
+    key = hashlib.sha1(storage.full_path(spark, base_dir).encode()).hexdigest()[:16]
     return DimensionStore(os.path.join(checkpoint_root(spark), f"group-dimension-{key}"))
 
 

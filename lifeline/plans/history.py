@@ -4,17 +4,15 @@ snapshot day."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lifeline.functions.normalize import (
     group_id, loyalty_title, none_to_null, null_if_all_null, vocation_normalized,
 )
 from lifeline.functions.parse import iso_date, utc_timestamp
 from lifeline.operators.merge import apply_corrections, new_rows
+from lifeline.sources import storage
 from lifeline.sources.tables import character_snapshots
 
 HISTORY_COLUMNS = [
@@ -87,10 +85,9 @@ def normalize_entities(raw: DataFrame) -> DataFrame:
 
 def read_history(spark: SparkSession, history_dir: str, like: DataFrame) -> DataFrame:
     """The stored history, or an empty frame with the same schema."""
-    try:
-        return spark.read.parquet(history_dir)
-    except AnalysisException:
+    if not storage.exists(spark, history_dir):
         return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(history_dir)
 
 
 def load_history(spark: SparkSession, raw: DataFrame, history_dir: str,
@@ -124,10 +121,6 @@ def entity_snapshot_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize_entities(character_snapshots(spark, base_dir)).select(*HISTORY_COLUMNS)
 
 
-def history_path(root: str) -> str:
-    return os.path.join(root, "history")
-
-
 # --- reference SQL (DuckDB) used by the tests ---------------------------------
 
 ENTITY_SNAPSHOT_NORMALIZE_SQL = """

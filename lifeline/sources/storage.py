@@ -13,6 +13,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and all its folders, so that it names the
+    same place whatever folder a run starts in."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)

@@ -113,3 +113,35 @@ def test_unify_merges_the_nearest_duplicate_into_the_oldest(spark):
     assert rows["a"]["merged_ids"] == ["b"] and set(rows["a"]["all_names"]) == {"Same", "Old"}
     assert rows["a"]["last_seen_date"] == d(2026, 1, 20)
     assert {r["character_id"] for r in new_state.collect()} == {"a"}
+
+
+def _entity(cid, name, names, deleted, day=D1):
+    return cid, name, "W1", names, names, day, day, None, deleted, day, [], None
+
+
+def test_deleted_entities_do_not_block_ranked_names(spark):
+    ident = spark.createDataFrame([_entity("a", "Live", ["Live", "Before"], False),
+                                   _entity("b", "Gone", ["Gone"], True)], idn.IDENTITY_SCHEMA)
+    ranked = spark.createDataFrame([("Live", "W1"), ("Before", "W1"), ("Gone", "W1"), ("Fresh", "W1"), (None, "W1")],
+                                   "name string, world string")
+    assert {(r["character_id"], r["name"]) for r in plan.names_to_fetch(ident, ranked).collect()} == {
+        ("a", "Live"), (None, "Gone"), (None, "Fresh")}
+
+
+def test_a_claimed_historical_match_gives_no_second_id(spark):
+    # "Claimed" keeps its name, so of the two entities that once were "Old"
+    # only "Free" can be the returning one.
+    ident = spark.createDataFrame([_entity("a", "Claimed", ["Claimed", "Old"], False),
+                                   _entity("b", "Free", ["Free", "Old"], False)], idn.IDENTITY_SCHEMA)
+    state = spark.createDataFrame([
+        (cid, name, "W1", kind, D1, D1, True, D1, "observed")
+        for cid, current in (("a", "Claimed"), ("b", "Free"))
+        for name, kind in ((current, idn.OBSERVED_CURRENT), ("Old", idn.OBSERVED_HISTORICAL))], idn.STATE_SCHEMA)
+    day = spark.createDataFrame(
+        [(name, "W1", former, [name, *former], None, dt.datetime(2026, 1, 2))
+         for name, former in (("Claimed", []), ("Returned", ["Old"]))],
+        "name string, world string, former_names array<string>, locked_names array<string>, "
+        "deleted_at timestamp, api_timestamp timestamp")
+    got = sorted((r["name"], r["character_id"], r["match_type"])
+                 for r in idn.resolve_candidates(ident, state, day, D2, D1).collect())
+    assert got == [("Claimed", "a", "direct"), ("Returned", "b", "historical")]

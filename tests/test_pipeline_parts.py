@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from lifeline.functions.normalize import is_blank
 from lifeline.operators.quality import QualityGateError
 from lifeline.plans import audit, calendar, history, params, quality
 from tests.compare import assert_same_rows
@@ -84,3 +85,8 @@ def test_history_keeps_nested_cleaning(spark, odd):
     assert empty_ai == 0
     houses = rows.selectExpr("explode(houses) h").select("h.house_id").schema[0].dataType.simpleString()
     assert houses == "string"
+
+
+def test_names_of_white_space_count_as_missing(spark):
+    rows = spark.createDataFrame([(None,), ("",), ("  ",), ("\t",), ("\n ",), (" a\t",)], "name string")
+    assert rows.where(is_blank("name")).count() == 5
