@@ -132,6 +132,23 @@ def test_text_model_beats_word_counts_on_held_out_texts(spark):
     assert totals[0] > totals[1]
 
 
+@pytest.mark.parametrize("common", [20, 1 << 16])
+def test_context_counts_equal_brute_force(spark, common):
+    draw = np.random.default_rng(2)
+    contexts, n = np.where(np.arange(600) < 300, 5, draw.integers(6, 90, 600)), draw.integers(0, 4, 600)
+    codes = draw.integers(0, 1 << 8, 600).astype(np.uint64) << np.uint64(56) | np.uint64(3)
+    rows = zip((np.arange(600) % 2).tolist(), contexts.tolist(), codes.view(np.int64).tolist(), n.tolist(), strict=True)
+    asked = spark.createDataFrame(list(rows), "block long, context long, code long, n long")
+    found = text_model.context_counts(asked, Workspace(spark, "test-counts"), common).where("block = 0").toArrow()
+    paths = text_model.Paths(found)
+    for context, code in zip(contexts[::2], codes[::2], strict=True):
+        at = paths.find(np.array([context], np.uint64), np.array([code]))
+        for depth in range(12):
+            whole, taken = (int(n[(contexts == context) & ((codes ^ code) >> np.uint64(1) >> np.uint64(63 - d) == 0)].sum())
+                            for d in (depth, depth + 1))
+            assert [int(x[0]) for x in paths.branches(at, np.array([depth]))] == [taken, whole - taken]
+
+
 def test_every_speaker_gets_a_dialogue(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"),
