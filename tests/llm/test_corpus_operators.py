@@ -149,6 +149,15 @@ def test_context_counts_equal_brute_force(spark, common):
             assert [int(x[0]) for x in paths.branches(at, np.array([depth]))] == [taken, whole - taken]
 
 
+def test_a_word_can_be_told_from_the_one_before(spark):
+    # Made-up texts in which each of 300 words has one follower of its own.
+    pick = random.Random(3)
+    texts = [" ".join(f"k{i} v{i}" for i in pick.choices(range(300), k=60)) for _ in range(400)]
+    score, tokens = text_model.score_texts(documents(spark, texts)).where("held_out").agg(F.sum("score"), F.sum("n_tokens")).first()
+    # Half of the words are free, log10(300) each; four yes-or-no decisions alone would leave 2.1 a word.
+    assert score / tokens > -1.6
+
+
 def test_every_speaker_gets_a_dialogue(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"),
