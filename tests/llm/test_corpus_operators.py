@@ -158,6 +158,13 @@ def test_a_word_can_be_told_from_the_one_before(spark):
     assert score / tokens > -1.6
 
 
+def test_weights_follow_a_short_text():
+    # 300 decisions in which the context is always right, though its first weight is 0.
+    base, inputs = np.zeros(300), np.ones((1, 300))
+    assert text_model.mixed(np.zeros(300, int), 1, base, inputs, np.zeros(1))[0] > 300 * math.log(0.5) + 1
+    assert text_model.fitted(base, inputs)[0] > 1
+
+
 def test_every_speaker_gets_a_dialogue(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"),
