@@ -4,6 +4,8 @@ A BPE model merges neighbouring symbols, best piece first.  With dropout some
 candidate merges are skipped, so a word is cut in varied ways, which makes a
 trained model sturdier.  Here a keyed hash of the candidate decides whether it
 is skipped: the same seed gives the same cut on any machine and on any rerun.
+The key is the document and the word's place in it, so a word is cut anew each
+time it occurs.
 Characters that the model lacks become byte pieces, so decoding restores every
 text exactly.
 """
@@ -24,8 +26,6 @@ from lifeline.llm.known_words import KnownWords, spans
 
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
-# Documents fall into this many groups by id; a word is cut alike within one.
-VARIANTS = 4
 CHUNK_CHARACTERS = 1 << 21
 SPACE = "▁"
 NO_MERGE = np.int32(2**31 - 1)
@@ -178,10 +178,19 @@ def encode(tables: PieceTables, texts: list[str], draws: np.ndarray, dropout: fl
     opens[ends[ends < len(code)]] = True
     starts = np.flatnonzero(opens)
     lengths = np.diff(np.append(starts, len(code)))
+    if dropout:
+        text = np.searchsorted(ends, starts, "right")
+        keys = mix(draws[text] + (starts - np.concatenate([[0], ends])[text]).astype(np.uint64))
+        word, pieces = merge_words(tables, tables.by_character[code], np.repeat(np.arange(len(starts)), lengths),
+                                   spans(np.zeros(len(starts), np.int64), lengths), keys, dropout)
+        word, ids = spell_unknown(tables, word, pieces)
+        so_far = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(starts)))])
+        return ids.astype(np.int32), so_far[np.searchsorted(starts, np.concatenate([[0], ends]))]
+
+    # Without skipped merges a word is always cut alike.
     sums = np.zeros(len(code) + 1, np.uint64)
     np.cumsum((code.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(code)), out=sums[1:])
     keys = mix((sums[starts + lengths] - sums[starts]) * powers(BASE_INVERSE, len(code))[starts])
-    keys = mix(keys + draws[np.searchsorted(ends, starts, "right")])
 
     keys, at, which = np.unique(keys, return_index=True, return_inverse=True)
     known.make_room(len(keys))
@@ -189,7 +198,7 @@ def encode(tables: PieceTables, texts: list[str], draws: np.ndarray, dropout: fl
     at = at[new]
     places = spans(np.zeros(len(at), np.int64), lengths[at])
     word, pieces = merge_words(tables, tables.by_character[code[spans(starts[at], lengths[at])]],
-                               np.repeat(np.arange(len(at)), lengths[at]), places, keys[new], dropout)
+                               np.repeat(np.arange(len(at)), lengths[at]), places, keys[new], 0)
     word, pieces = spell_unknown(tables, word, pieces)
     known.add(keys[new], np.bincount(word, minlength=len(at)), pieces)
     sizes, ids = known.of(keys, which)
@@ -235,7 +244,7 @@ def encode_subwords(docs: DataFrame, model_path: str | None = None, dropout: flo
         known = KnownWords()
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            draws = mix(batch.column("draw").to_numpy().astype(np.uint64) + np.uint64(VARIANTS * seed + 1))
+            draws = mix(batch.column("draw").to_numpy().view(np.uint64) + mix(np.array([seed + 1]).astype(np.uint64)))
             for start, end in text_groups(texts):
                 ids, offsets = encode(tables, texts[start:end], draws[start:end], dropout, known)
                 restored = [a == b.encode() for a, b in zip(decode(tables, ids, offsets), texts[start:end], strict=True)]
@@ -245,7 +254,7 @@ def encode_subwords(docs: DataFrame, model_path: str | None = None, dropout: flo
                     names=["doc_id", "token_ids", "n_tokens", "restored"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS))).mapInArrow(
+    return texts.withColumn("draw", F.xxhash64("doc_id")).mapInArrow(
         run, "doc_id long, token_ids array<int>, n_tokens long, restored boolean")
 
 

@@ -205,6 +205,19 @@ def test_subwords_restore_texts_and_equal_the_library_without_dropout(docs, text
     assert any(varied[i]["token_ids"] != other[i]["token_ids"] for i in varied)
 
 
+def test_a_word_is_cut_anew_each_time(spark):
+    docs = documents(spark, [" ".join(["international"] * 200)] * 2)
+    first, second = (r["token_ids"] for r in subwords.encode_subwords(docs, dropout=0.3).orderBy("doc_id").collect())
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL))
+    cuts, word = set(), []
+    for piece in map(library.id_to_piece, first):
+        if piece.startswith("▁") and word:
+            cuts.add(tuple(word))
+            word = []
+        word.append(piece)
+    assert len(cuts) > 4 and first != second
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(1200, 12)).astype(np.float32)
