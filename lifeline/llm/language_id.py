@@ -3,8 +3,8 @@
 A text is a vector of hashed two- and three-byte grams, weighted by log
 frequency and inverse document frequency and scaled to length 1.  Each
 language has several centroids, since prose, lists and shouting differ.  The
-centroid with the largest cosine gives the language.  A text far from all of
-them is rejected.
+centroid with the largest cosine gives the language.  A text that is farther
+from all of them than nearly every training text of its length is rejected.
 """
 
 from __future__ import annotations
@@ -24,7 +24,12 @@ FEATURES = 1 << 12
 # The model is fitted on at most this many labelled texts of each language.
 SAMPLE_PER_LANGUAGE = 1000
 CENTROIDS = 6
-REJECT_BELOW = 0.08
+# The bound lies below the cosine that this share of training texts miss, since
+# new texts lie somewhat farther.
+REJECTED_SHARE = 0.001
+SLACK = 0.8
+# Training texts of like length that a bound is taken from, at least.
+ALIKE = 200
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
 
@@ -75,14 +80,37 @@ def cluster(vectors: np.ndarray, k: int, passes: int = 12) -> np.ndarray:
     return centres.astype(np.float32)
 
 
+def own_cosines(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each vector's largest cosine, with its own share taken out of its centre."""
+    near = vectors @ centres.T
+    nearest = near.argmax(axis=1)
+    sums = np.stack([vectors[nearest == i].sum(axis=0) for i in range(len(centres))])
+    others = sums[nearest] - vectors
+    near[np.arange(len(vectors)), nearest] = (vectors * others).sum(axis=1) / np.maximum(np.linalg.norm(others, axis=1), 1e-6)
+    return near.max(axis=1)
+
+
+def bounds(cosines: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The smallest cosine to accept for texts of ``wanted`` grams, from training
+    texts of like size.  Below the shortest of these it falls with the root of the size."""
+    if not len(cosines):
+        return np.zeros(len(wanted))
+    order = np.argsort(sizes, kind="stable")
+    parts = np.array_split(order, max(1, len(order) // ALIKE))
+    low = np.array([np.quantile(cosines[part], REJECTED_SHARE) for part in parts])
+    part = np.searchsorted([sizes[p[0]] for p in parts[1:]], wanted, "right")
+    return SLACK * np.maximum(low[part], 0) * np.sqrt(np.minimum(1, wanted / max(sizes.min(), 1)))
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of the documents, chosen by id; none of them is learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE,
-        k: int = CENTROIDS) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """(language of each centroid, centroids, idf) from labelled documents.
+        k: int = CENTROIDS) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(language of each centroid, centroids, idf, cosines and gram counts of
+    the training texts) from labelled documents.
 
     Of each language the ``sample`` texts with the smallest hashed ids are
     taken.  What returns to the driver are the weights and centroids, whose
@@ -109,17 +137,21 @@ def fit(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE,
 
     def centroids(rows: pd.DataFrame) -> pd.DataFrame:
         counts = gram_counts(pa.array(rows["text"], pa.string()))
-        centres = cluster(unit_vectors(counts, idf), k)
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centres)})
+        vectors = unit_vectors(counts, idf)
+        centres = cluster(vectors, k)
+        found = np.stack([own_cosines(vectors, centres), counts.sum(axis=1)], axis=1)
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centres),
+                             "texts": [found.reshape(-1), *[[]] * (len(centres) - 1)]})
 
-    model = texts.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>") \
+    model = texts.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, texts array<float>") \
         .orderBy("lang").collect()
     work.keep_only()
     centres = np.array([row["centroid"] for row in model], np.float32).reshape(-1, FEATURES)
-    return [row["lang"] for row in model], centres, idf
+    cosines, sizes = np.array([x for row in model for x in row["texts"]]).reshape(-1, 2).T
+    return [row["lang"] for row in model], centres, idf, cosines, sizes
 
 
-def identify_languages(docs: DataFrame, reject_below: float = REJECT_BELOW, **fit_options) -> DataFrame:
+def identify_languages(docs: DataFrame, **fit_options) -> DataFrame:
     """Every row of ``docs`` (doc_id, text, lang; other columns are ignored)
     with ``held_out``, ``lang_pred``, ``score`` (cosine, 0 to 1), ``rejected``.
 
@@ -127,23 +159,25 @@ def identify_languages(docs: DataFrame, reject_below: float = REJECT_BELOW, **fi
     letter is ``und`` with score 0, and rejected; so is every text when
     no labelled one exists.  Repeated rows get equal results."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
-    langs, centres, idf = fit(docs, **fit_options)
+    langs, centres, idf, cosines, sizes = fit(docs, **fit_options)
     names = np.array([*langs, UNKNOWN], object)
 
     def predict(batches):
         for batch in batches:
             text = batch.column("text")
-            near = np.zeros((len(text), len(langs) + 1), np.float32)
+            near, grams = np.zeros((len(text), len(langs) + 1), np.float32), np.zeros(len(text))
             if langs:
                 for at in range(0, len(text), 512):
-                    near[at:at + 512, :-1] = unit_vectors(gram_counts(text[at:at + 512]), idf) @ centres.T
+                    counts = gram_counts(text[at:at + 512])
+                    grams[at:at + 512] = counts.sum(axis=1)
+                    near[at:at + 512, :-1] = unit_vectors(counts, idf) @ centres.T
             best = near[:, :-1].argmax(axis=1) if langs else np.zeros(len(text), np.int64)
             letters = np.array([bool(t and _LETTER.search(t)) for t in text.to_pylist()], bool)
             best[~letters] = len(langs)
             score = np.clip(near[np.arange(len(text)), best], 0, 1).astype(float)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(names[best], pa.string()),
-                 pa.array(score), pa.array(score < reject_below)],
+                 pa.array(score), pa.array((best == len(langs)) | (score < bounds(cosines, sizes, grams)))],
                 names=["doc_id", "held_out", "lang_pred", "score", "rejected"])
 
     return docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out")).mapInArrow(

@@ -247,6 +247,21 @@ def test_languages_of_held_out_texts(spark, docs):
     assert all(odd[i]["lang_pred"] == "und" and odd[i]["rejected"] for i in (8, 9, 10))
 
 
+def test_noise_and_unlearned_languages_are_rejected(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    pick = random.Random(4)
+    # Made-up texts: random letters, Finnish and Turkish.
+    odd = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=1500)),
+           "Aamulla lapset kävelivät metsän läpi kouluun ja juttelivat keskenään kesän lomasta. Järven rannalla "
+           "istui vanha mies, joka kertoi heille tarinoita talvesta, lumesta ja pitkistä hiihtoretkistä pohjoisessa.",
+           "Sabahleyin çocuklar ormanın içinden okula yürüdüler ve yaz tatili hakkında konuştular. Gölün kıyısında "
+           "yaşlı bir adam oturuyordu; onlara kıştan, kardan ve kuzeydeki uzun yolculuklardan hikâyeler anlattı."]
+    rows = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(odd)], "doc_id long, text string, lang string")
+    found = language_id.identify_languages(table.union(rows)).where("doc_id < 0 or held_out")
+    assert found.where("doc_id < 0 and not rejected").isEmpty()
+    assert found.where("doc_id >= 0 and rejected").isEmpty()
+
+
 OPERATORS = [shingle_join.near_duplicates, exact_dedup.exact_duplicates, repeated_spans.remove_repeated_spans,
              mixing.mix_sources, text_model.score_texts, subwords.encode_subwords, language_id.identify_languages]
 
