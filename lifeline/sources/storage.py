@@ -4,6 +4,8 @@ way as local ones."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,32 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it is missing)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isFile()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file in one step; fails when ``path`` exists already."""
+    fs, target = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    _, draft = _fs(spark, f"{target.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    keep_old = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    context.rename(fs.makeQualified(draft), fs.makeQualified(target), keep_old)
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder.  Callers only pass folders they created themselves
     during the same run."""

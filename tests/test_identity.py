@@ -1,147 +1,160 @@
-"""The identity fold over a few made-up days of name-only snapshots."""
+"""The identity fold against a plain replay of all names day by day."""
 
 import datetime as dt
 import hashlib
+import random
 
 import pytest
-from pyspark.sql import functions as F
-
-from lifeline.operators import identity as idn
-from lifeline.plans import identity as plan
-
-HISTORY = ("snapshot_id string, name string, world string, former_names array<string>, "
-           "deletion_at timestamp, api_timestamp timestamp, source_file_date date")
-
-D1, D2, D3, D4 = (dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 1, 3),
-                  dt.date(2026, 1, 12))
-
-
-def _row(day, name, world, former=(), file="f"):
-    ts = dt.datetime.combine(day, dt.time(12))
-    return (f"{file}-{day}", name, world, list(former), None, ts, day)
-
-
-def new_id(name, day):
-    return hashlib.sha1(f"{name}|{day.isoformat()}".encode()).hexdigest()
-
-
-@pytest.fixture(scope="module")
-def folded(spark, tmp_path_factory):
-    # Made-up snapshots: Beta is renamed to Gamma on day 2, Delta appears on
-    # day 3, a blank name and a repeated row are noise, and on day 4 (nine
-    # days later) only Alpha is listed.
-    rows = [_row(D1, "Alpha", "W1"), _row(D1, "Beta", "W1"), _row(D1, " ", "W1"),
-            _row(D2, "Alpha", "W1"), _row(D2, "Gamma", "W1", ["Beta", "Gamma"]),
-            _row(D2, "Gamma", "W1", ["Beta"], file="g"),
-            _row(D3, "Alpha", "W1"), _row(D3, "Gamma", "W1", ["Beta"]), _row(D3, "Delta", "W2"),
-            _row(D4, "Alpha", "W1")]
-    history = spark.createDataFrame(rows, HISTORY)
-    store = plan.IdentityStore(str(tmp_path_factory.mktemp("identity")))
-    plan.fold_snapshots(spark, history, store, max_steps=2)
-    plan.fold_snapshots(spark, history, store)
-    return store
-
-
-def test_resumes_from_the_stored_day(spark, folded):
-    assert folded.completed_days(spark)[-1] == D4
-
-
-def test_matches_direct_former_and_new(spark, folded):
-    got = {(r["snapshot_date"], r["name"]): (r["character_id"], r["match_type"])
-           for r in plan.stage_rows(spark, folded).collect()}
-    alpha, beta, delta = new_id("Alpha", D1), new_id("Beta", D1), new_id("Delta", D3)
-    assert got[(D1, "Alpha")] == (alpha, "new")
-    assert got[(D1, "Beta")] == (beta, "new")
-    assert got[(D2, "Alpha")] == (alpha, "direct")
-    assert got[(D2, "Gamma")] == (beta, "former")
-    assert got[(D3, "Gamma")] == (beta, "direct")
-    assert got[(D3, "Delta")] == (delta, "new")
-    assert (D1, " ") not in got
-
-
-def test_identity_table_is_current(spark, folded):
-    ident = {r["character_id"]: r for r in plan.latest_identity(spark, folded).collect()}
-    beta = ident[new_id("Beta", D1)]
-    assert len(ident) == 3
-    assert beta["current_name"] == "Gamma" and set(beta["all_names"]) == {"Beta", "Gamma"}
-    assert beta["first_seen_date"] == D1 and beta["last_seen_date"] == D3
-    # Unseen for nine days before the newest snapshot: soft-deleted.
-    assert beta["is_deleted"] and ident[new_id("Delta", D3)]["is_deleted"]
-    assert not ident[new_id("Alpha", D1)]["is_deleted"]
-
-
-def test_name_intervals(spark, folded):
-    state = plan.latest_state(spark, folded).where(
-        F.col("character_id") == new_id("Beta", D1)).collect()
-    current = {(r["name"], r["valid_from"], r["valid_to"]) for r in state
-               if r["name_type"] == idn.OBSERVED_CURRENT and r["is_active_lock"]}
-    assert current == {("Beta", D1, D1), ("Gamma", D2, D3)}
-    hist = {r["name"] for r in state if r["name_type"] == idn.OBSERVED_HISTORICAL}
-    assert hist == {"Beta"}
-
-
-def test_enrichment_attaches_ids_by_interval(spark, folded):
-    history = spark.createDataFrame([_row(D2, "Gamma", "W1", ["Beta"]),
-                                     _row(D2, "Nobody", "W1")], HISTORY)
-    out = {r["name"]: r["character_id"] for r in plan.enrich_with_identity(
-        history, plan.latest_state(spark, folded), plan.latest_identity(spark, folded)).collect()}
-    assert out == {"Gamma": new_id("Beta", D1), "Nobody": None}
-
-
-def test_unify_merges_the_nearest_duplicate_into_the_oldest(spark):
-    d = dt.date
-    ident = spark.createDataFrame([
-        ("a", "Same", "W1", ["Same"], ["Same"], d(2026, 1, 1), d(2026, 1, 10), None, False,
-         d(2026, 1, 1), [], None),
-        ("b", "Same", "W1", ["Same"], ["Same", "Old"], d(2026, 1, 5), d(2026, 1, 20), None, False,
-         d(2026, 1, 5), [], None),
-        ("c", "Same", "W1", ["Same"], ["Same"], d(2027, 3, 1), d(2027, 3, 1), None, False,
-         d(2027, 3, 1), [], None),
-        ("e", "Same", "W2", ["Same"], ["Same"], d(2026, 1, 2), d(2026, 1, 2), None, False,
-         d(2026, 1, 2), [], None),
-    ], idn.IDENTITY_SCHEMA)
-    state = spark.createDataFrame([
-        ("a", "Same", "W1", idn.OBSERVED_CURRENT, d(2026, 1, 1), d(2026, 1, 10), True,
-         d(2026, 1, 1), "observed"),
-        ("b", "Same", "W1", idn.OBSERVED_CURRENT, d(2026, 1, 5), d(2026, 1, 20), True,
-         d(2026, 1, 5), "observed"),
-    ], idn.STATE_SCHEMA)
-    new_ident, new_state = idn.unify_duplicates(ident, state)
-    rows = {r["character_id"]: r for r in new_ident.collect()}
-    # "c" is too far from the others in time and "e" is in another group.
-    assert set(rows) == {"a", "c", "e"}
-    assert rows["a"]["merged_ids"] == ["b"] and set(rows["a"]["all_names"]) == {"Same", "Old"}
-    assert rows["a"]["last_seen_date"] == d(2026, 1, 20)
-    assert {r["character_id"] for r in new_state.collect()} == {"a"}
-
-
-def _entity(cid, name, names, deleted, day=D1):
-    return cid, name, "W1", names, names, day, day, None, deleted, day, [], None
-
-
-def test_deleted_entities_do_not_block_ranked_names(spark):
-    ident = spark.createDataFrame([_entity("a", "Live", ["Live", "Before"], False),
-                                   _entity("b", "Gone", ["Gone"], True)], idn.IDENTITY_SCHEMA)
-    ranked = spark.createDataFrame([("Live", "W1"), ("Before", "W1"), ("Gone", "W1"), ("Fresh", "W1"), (None, "W1")],
-                                   "name string, world string")
-    assert {(r["character_id"], r["name"]) for r in plan.names_to_fetch(ident, ranked).collect()} == {
-        ("a", "Live"), (None, "Gone"), (None, "Fresh")}
-
-
-def test_a_claimed_historical_match_gives_no_second_id(spark):
-    # "Claimed" keeps its name, so of the two entities that once were "Old"
-    # only "Free" can be the returning one.
-    ident = spark.createDataFrame([_entity("a", "Claimed", ["Claimed", "Old"], False),
-                                   _entity("b", "Free", ["Free", "Old"], False)], idn.IDENTITY_SCHEMA)
-    state = spark.createDataFrame([
-        (cid, name, "W1", kind, D1, D1, True, D1, "observed")
-        for cid, current in (("a", "Claimed"), ("b", "Free"))
-        for name, kind in ((current, idn.OBSERVED_CURRENT), ("Old", idn.OBSERVED_HISTORICAL))], idn.STATE_SCHEMA)
-    day = spark.createDataFrame(
-        [(name, "W1", former, [name, *former], None, dt.datetime(2026, 1, 2))
-         for name, former in (("Claimed", []), ("Returned", ["Old"]))],
-        "name string, world string, former_names array<string>, locked_names array<string>, "
-        "deleted_at timestamp, api_timestamp timestamp")
-    got = sorted((r["name"], r["character_id"], r["match_type"])
-                 for r in idn.resolve_candidates(ident, state, day, D2, D1).collect())
-    assert got == [("Claimed", "a", "direct"), ("Returned", "b", "historical")]
+
+from lifeline.operators.name_states import name_intervals
+from lifeline.plans import identity
+
+D0 = dt.date(2026, 1, 1)
+SNAPSHOTS = ("profile struct<name:string,world:string,former_names:array<string>>, information struct<timestamp:string>, "
+             "source_file_date date, source_file_modified_at timestamp, raw_file_id string")
+
+
+def day(n):
+    return D0 + dt.timedelta(n)
+
+
+def snapshot(n, name, world="W1", former=None, minute=0, file="f"):
+    at = dt.datetime.combine(day(n), dt.time(12, minute))
+    profile = None if name is None else (name, world, former)
+    return profile, (at.strftime("%Y-%m-%dT%H:%M:%SZ"),), day(n), at, f"{file}{n}"
+
+
+def new_id(name, n):
+    return hashlib.sha1(f"{name}|{day(n).isoformat()}".encode()).hexdigest()
+
+
+def fold(spark, rows, root, cuts=()):
+    table = spark.createDataFrame(rows, SNAPSHOTS)
+    for cut in cuts:
+        identity.fold_new_days(spark, table.where(table["source_file_date"] <= day(cut)), str(root))
+    return identity.fold_new_days(spark, table, str(root))
+
+
+def ids(spark, release):
+    return {(r.name, (r.day - D0).days): r.character_id for r in identity.resolved_names(spark, release).collect()}
+
+
+def plain_fold(rows):
+    """All names together, one day after the other, straight from the rules."""
+    by_day = {}
+    for profile, (at,), date, _, _ in rows:
+        held = by_day.setdefault((date - D0).days, {})
+        if profile and profile[0].strip() and at >= held.get(profile[0], ("",))[0]:
+            name, world, former = profile
+            held[name] = (at, name, world, {name, *(f for f in former or [] if f)})
+    entities, result, previous = [], {}, None
+    for n in sorted(by_day):
+        todo = sorted(sorted(by_day[n].values(), key=lambda r: r[1]), key=lambda r: r[0], reverse=True)
+        live = [e for e in entities if previous is not None and previous - e["rows"][-1][0] <= 7]
+        locked = lambda e: set().union(*(r[3] for r in e["rows"] if r[0] > e["rows"][-1][0] - 7))
+        for rule in (lambda e, r: e["rows"][-1][1] == r[1], lambda e, r: e["rows"][-1][1] in r[3],
+                     lambda e, r: locked(e) & r[3]):
+            for row in list(todo):
+                fits = [e for e in live if rule(e, row)]
+                if fits:
+                    best = min(fits, key=lambda e: (-e["rows"][-1][0], e["id"]))
+                    live.remove(best)
+                    todo.remove(row)
+                    best["next"] = row
+        entities += [{"id": new_id(r[1], n), "first": n, "rows": [], "next": r} for r in todo]
+        for e in entities:
+            if "next" in e:
+                _, name, world, names = e.pop("next")
+                e["rows"].append((n, name, world, names))
+                result[name, n] = e
+        again = True
+        while again:
+            again = False
+            for a in entities:
+                for b in entities:
+                    (last_a, name_a, world_a, _), (last_b, name_b, world_b, _) = a["rows"][-1], b["rows"][-1]
+                    if a is not b and None not in (world_a, world_b) and abs(last_a - last_b) <= 180 \
+                            and (name_a.lower(), world_a.strip().lower()) == (name_b.lower(), world_b.strip().lower()) \
+                            and (a["first"], a["id"]) < (b["first"], b["id"]):
+                        a["rows"] = sorted(a["rows"] + b["rows"], key=lambda r: r[0])
+                        entities.remove(b)
+                        result = {k: a if e is b else e for k, e in result.items()}
+                        again = True
+                        break
+                if again:
+                    break
+        previous = n
+    return {key: e["id"] for key, e in result.items()}
+
+
+def made_up_days(seed):
+    """Invented snapshots of few names that are swapped, dropped, taken again
+    and listed as former names, with days missing."""
+    pick = random.Random(seed)
+    names, rows = [f"N{i}" for i in range(9)], []
+    n = 0
+    for _ in range(25):
+        n += pick.choice([1, 1, 1, 1, 2, 6, 9, 100])
+        for name in pick.sample(names, pick.randrange(1, 8)):
+            former = pick.choice([None, [], [pick.choice(names)], [name, pick.choice(names), None]])
+            rows.append(snapshot(n, name, pick.choice(["W1", " w1", "W2", None]), former, pick.randrange(50)))
+    return rows
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_equals_plain_fold_with_and_without_stops(spark, tmp_path, seed):
+    rows = made_up_days(seed)
+    want = plain_fold(rows)
+    assert ids(spark, fold(spark, rows, tmp_path / "whole")) == want
+    middle = (rows[len(rows) // 2][2] - D0).days
+    assert ids(spark, fold(spark, rows, tmp_path / "stops", [middle - 3, middle])) == want
+
+
+def test_renames_returns_and_merges(spark, tmp_path):
+    # Made-up: Beta becomes Gamma; Delta and Alpha are away for more than a week
+    # of snapshots and get new ids, and only Delta comes back in its group.
+    rows = [snapshot(0, "Alpha"), snapshot(0, "Beta"), snapshot(0, " "), snapshot(0, None), snapshot(0, "Delta"),
+            snapshot(1, "Alpha"), snapshot(1, "Gamma", former=["Beta"]), snapshot(1, "Gamma", file="again"),
+            snapshot(10, "Zeta"), snapshot(11, "Delta"), snapshot(12, "Delta", "W2"), snapshot(12, "Alpha", "W3")]
+    release = fold(spark, rows, tmp_path)
+    found = ids(spark, release)
+    assert found["Gamma", 1] == found["Beta", 0] == new_id("Beta", 0)
+    assert found["Delta", 0] == found["Delta", 11] == found["Delta", 12] == new_id("Delta", 0)
+    assert found["Alpha", 12] == new_id("Alpha", 12)
+    entities = {e.character_id: e for e in identity.current_entities(spark, release).collect()}
+    assert entities[new_id("Delta", 0)].merged_ids == [new_id("Delta", 11)]
+    assert entities[new_id("Delta", 0)].world == "W2" and entities[new_id("Delta", 0)].first_seen_date == D0
+
+
+def test_name_intervals_and_locks(spark):
+    # Made-up: "a" is Old, then New with Old as a former name until day 3, and then lists
+    # it no more.  It never was Older.  "b" takes the name Old on day 9.  "c" is gone after day 0.
+    rows = [("a", 0, "Old", ["Old"]), ("a", 1, "New", ["New", "Old", "Older"]), ("a", 3, "New", ["New", "Old", "Older"]),
+            ("a", 5, "New", ["New", "Older"]), ("a", 12, "New", ["New", "Older"]), ("a", 14, "Old", ["Old", "Older"]),
+            ("b", 9, "Old", ["Old"]), ("c", 0, "Gone", ["Gone", "Older"]), ("d", 180, "Late", ["Late"])]
+    seen = spark.createDataFrame([(i, day(n), name, "W1", names) for i, n, name, names in rows],
+                                 "character_id string, day date, name string, world string, locked_names array<string>")
+    number = lambda d: d and (d - D0).days
+    got = {(r.character_id, r.name, r.name_type, number(r.valid_from), number(r.valid_to), r.closed_by, number(r.closed_on))
+           for r in name_intervals(seen).collect()}
+    assert got == {
+        ("a", "Old", "observed_current", 0, 0, None, None), ("a", "Old", "observed_historical", 1, 3, "reappeared", 9),
+        ("a", "Old", "observed_current", 14, 14, None, None), ("a", "New", "observed_current", 1, 12, None, None),
+        ("a", "New", "observed_current", 1, 12, None, None), ("a", "Older", "inferred_historical", 1, 14, None, None),
+        ("b", "Old", "observed_current", 9, 9, None, None), ("c", "Gone", "observed_current", 0, 0, "expired", 180),
+        ("c", "Older", "inferred_historical", 0, 0, "expired", 180), ("d", "Late", "observed_current", 180, 180, None, None)}
+
+
+def test_a_name_no_longer_listed_is_released(spark):
+    rows = [("a", 0, ["New", "Old"]), ("a", 7, ["New"]), ("a", 8, ["New"]), ("b", 0, ["Kept", "Back"]), ("b", 4, ["Kept"]),
+            ("b", 8, ["Kept", "Back"])]
+    seen = spark.createDataFrame([(i, day(n), names[0], None, names) for i, n, names in rows],
+                                 "character_id string, day date, name string, world string, locked_names array<string>")
+    closed = name_intervals(seen).where("closed_by IS NOT NULL").collect()
+    assert [(r.name, r.closed_by, r.closed_on) for r in closed] == [("Old", "released", day(8))]
+
+
+def test_rerun_adds_nothing(spark, tmp_path):
+    rows = made_up_days(9)
+    assert fold(spark, rows, tmp_path) == fold(spark, rows, tmp_path)
+    assert identity.fold_new_days(spark, spark.createDataFrame([], SNAPSHOTS), str(tmp_path / "empty")) == {}
