@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lifeline.operators.cohort import (
     COHORT_DIMS, cohort_anchor, cohort_retention, cohort_size, retention_by_segment,
 )
-from lifeline.plans.periodic import coverage_of, published_periods
-from lifeline.sources.tables import character_snapshots
+from lifeline.operators.periods import period_coverage
+from lifeline.plans.periodic import published_days, published_periods
 
 OBSERVED_STATUSES = ("complete", "partial_missing")
 # Segment column per cohort-curve dimension; 'All' pools everything.
@@ -29,7 +29,7 @@ def cube_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def observed_month_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month cube rows whose cohort and observation months are complete or
     miss days only in the middle."""
-    cov = coverage_of(character_snapshots(spark, base_dir)).where(F.col("granularity") == "Month") \
+    cov = period_coverage(published_days(spark, base_dir)).where(F.col("granularity") == "Month") \
         .where(F.col("period_status").isin(*OBSERVED_STATUSES)).select("period_start")
     cube = cube_of(spark, base_dir).where(F.col("granularity") == "Month")
     return (cube.join(cov.withColumnRenamed("period_start", "cohort_start"), "cohort_start", "left_semi")

@@ -29,6 +29,12 @@ def snapshot_dates(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(F.col("source_file_date").alias("snapshot_date")).distinct()
 
 
+def published_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The snapshot days of the raw entity table, read from it once per version."""
+    return published(spark, [snapshots_path(base_dir)], "snapshot_days",
+                     lambda: snapshot_dates(character_snapshots(spark, base_dir)).coalesce(1))
+
+
 def coverage_of(snapshots: DataFrame) -> DataFrame:
     return period_coverage(snapshot_dates(snapshots))
 
