@@ -37,7 +37,7 @@ PIECES = "piece_bpe_32k.model"
 CUT = re.compile(r"(?<=\S) (?!\Z)")
 SLICE_CHARACTERS = 1 << 20
 UNITS_AT_ONCE = 500
-KNOWN_UNITS = 1 << 18
+KNOWN_UNITS = 1 << 19
 BLOCK_DOCS = 1 << 19
 BLOCK_LINKS = 1 << 21
 
@@ -82,6 +82,20 @@ class Vocabulary:
         return self.letters[spans(self.starts[ids], self.sizes[ids])].tobytes()
 
 
+class Rows:
+    """An array that grows at its end without being copied each time."""
+
+    def __init__(self, *width: int):
+        self.n, self.room = 0, np.zeros((1 << 16, *width), np.int64)
+
+    def add(self, values: np.ndarray) -> None:
+        end = self.n + len(values)
+        if end > len(self.room):
+            self.room = np.concatenate([self.room[:self.n], np.zeros((end, *self.room.shape[1:]), np.int64)])
+        self.room[self.n:end] = values
+        self.n = end
+
+
 class Aligner:
     """Aligned units of text, each tokenized once while there is room."""
 
@@ -96,8 +110,8 @@ class Aligner:
         self.number: dict[str, int] = {}
         self.groups: list[str] = []
         # Tokens of both kinds, groups and links of each unit; a unit that does not spell its text has no tokens.
-        self.counts = np.zeros((0, 4), np.int64)
-        self.starts = self.sizes = self.pairs = self.times = np.zeros(0, np.int64)
+        self.counts = Rows(4)
+        self.starts, self.sizes, self.pairs, self.times = Rows(), Rows(), Rows(), Rows()
 
     def learn(self, units: set[str]) -> None:
         new = [u for u in units if u not in self.number]
@@ -112,13 +126,11 @@ class Aligner:
             found += self.align(some)
         for unit in chain(joined, alone):
             self.number[unit] = len(self.number)
-        if found:
-            counts, sizes, pairs, times = (np.concatenate(x) for x in list(zip(*found, strict=True))[1:])
-            self.groups += chain.from_iterable(f[0] for f in found)
-            self.starts = np.concatenate([self.starts, len(self.pairs) + np.cumsum(sizes) - sizes])
-            self.counts, self.sizes, self.pairs, self.times = (
-                np.concatenate(x) for x in ((self.counts, counts), (self.sizes, sizes), (self.pairs, pairs),
-                                            (self.times, times)))
+        for groups, counts, sizes, pairs, times in found:
+            self.groups += groups
+            self.starts.add(self.pairs.n + np.cumsum(sizes) - sizes)
+            for held, more in ((self.counts, counts), (self.sizes, sizes), (self.pairs, pairs), (self.times, times)):
+                held.add(more)
 
     def align(self, units: list[str]) -> list[tuple]:
         """(groups as text, counts, number of pairs, pairs, links of each pair)
@@ -215,6 +227,42 @@ def text_slices(text: str) -> Iterator[list[str]]:
         start = stop + 1
 
 
+def unit_slices(texts: pa.Array) -> Iterator[list[tuple[int, bool, list[str]]]]:
+    """(row, whether its text ends here, units), for about as many characters
+    as a slice has at a time."""
+    some, size = [], 0
+    for row, text in enumerate(texts.to_pylist()):
+        for units in text_slices(text or ""):
+            some.append((row, False, units))
+            size += min(len(text), SLICE_CHARACTERS)
+            if size >= SLICE_CHARACTERS:
+                yield some
+                some, size = [], 0
+        some.append((row, True, []))
+    yield some
+
+
+class AlignedText:
+    """What is known of a text so far."""
+
+    def __init__(self):
+        self.digest, self.counts, self.whole, self.links = hashlib.sha256(), np.zeros(4, np.int64), True, []
+
+    def add(self, aligner: Aligner, units: list[str]) -> None:
+        if not units or not self.whole:
+            return
+        numbers = list(map(aligner.number.__getitem__, units))
+        unit, times = np.unique(numbers, return_counts=True)
+        counts, sizes = aligner.counts.room[unit], aligner.sizes.room[unit]
+        self.whole = bool(counts[:, 0].all())
+        if self.counts[0]:
+            self.digest.update(b";")
+        self.digest.update(";".join(map(aligner.groups.__getitem__, numbers)).encode())
+        self.counts += times @ counts
+        at = spans(aligner.starts.room[unit], sizes)
+        self.links.append((aligner.pairs.room[at], aligner.times.room[at] * np.repeat(times, sizes)))
+
+
 def _batch(columns: dict) -> pa.RecordBatch:
     n = len(next(iter(columns.values())))
     return pa.RecordBatch.from_arrays(
@@ -225,7 +273,7 @@ def _batch(columns: dict) -> pa.RecordBatch:
 def _align_partition(batches: Iterator[pa.RecordBatch], byte_level: str, pieces: bytes) -> Iterator[pa.RecordBatch]:
     """Rows of documents, and after each block the rows of its pairs."""
     aligner = Aligner(byte_level, pieces)
-    block, place, held, links = TaskContext.get().partitionId() << 32, 0, 0, []
+    block, place, held, links, text = TaskContext.get().partitionId() << 32, 0, 0, [], None
 
     def close():
         keys, times = (np.concatenate(x) for x in zip(*links, strict=True))
@@ -236,35 +284,26 @@ def _align_partition(batches: Iterator[pa.RecordBatch], byte_level: str, pieces:
                           "planes": planes[some]})
 
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            digest, total, whole, own = hashlib.sha256(), np.zeros(4, np.int64), True, []
-            for units in text_slices(text.as_py() or ""):
-                aligner.learn(set(units))
-                numbers = list(map(aligner.number.__getitem__, units))
-                if total[0]:
-                    digest.update(b";")
-                digest.update(";".join(map(aligner.groups.__getitem__, numbers)).encode())
-                unit, times = np.unique(numbers, return_counts=True)
-                counts, sizes = aligner.counts[unit], aligner.sizes[unit]
-                whole = whole and bool(counts[:, 0].all())
-                if not whole:
-                    break
-                total += times @ counts
-                at = spans(aligner.starts[unit], sizes)
-                own.append((aligner.pairs[at] * BLOCK_DOCS + place, aligner.times[at] * np.repeat(times, sizes)))
-            if whole and own:
-                links += own
-                held += sum(len(keys) for keys, _ in own)
-                rows.append((place, doc_id, *total.tolist(), digest.hexdigest()))
-            else:
-                rows.append((place, doc_id, 0, 0, 0, 0, ""))
-            place += 1
-            if held >= BLOCK_LINKS or place == BLOCK_DOCS:
-                yield _document_rows(block, rows)
-                if links:
-                    yield from close()
-                block, place, held, links, rows = block + 1, 0, 0, [], []
+        doc_ids, rows = batch.column("doc_id").to_pylist(), []
+        for some in unit_slices(batch.column("text")):
+            aligner.learn(set(chain.from_iterable(units for _, _, units in some)))
+            for row, is_last, units in some:
+                text = text or AlignedText()
+                text.add(aligner, units)
+                if not is_last:
+                    continue
+                if text.whole and text.links:
+                    links += [(pairs * BLOCK_DOCS + place, times) for pairs, times in text.links]
+                    held += sum(len(pairs) for pairs, _ in text.links)
+                    rows.append((place, doc_ids[row], *text.counts.tolist(), text.digest.hexdigest()))
+                else:
+                    rows.append((place, doc_ids[row], 0, 0, 0, 0, ""))
+                text, place = None, place + 1
+                if held >= BLOCK_LINKS or place == BLOCK_DOCS:
+                    yield _document_rows(block, rows)
+                    if links:
+                        yield from close()
+                    block, place, held, links, rows = block + 1, 0, 0, [], []
         if rows:
             yield _document_rows(block, rows)
     if links:
