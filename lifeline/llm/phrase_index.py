@@ -16,7 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lifeline.llm.workspace import Workspace
+from lifeline.llm.workspace import Workspace, is_small, sent_if_small
 
 WINDOW_WORDS = 10
 # Everything in ASCII but digits and letters.
@@ -66,40 +66,54 @@ def cut_windows(items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
         .select("item_id", F.array_join(F.slice("words", F.col("at"), length), " ").alias("phrase")).distinct()
 
 
-def _ranked_slots(phrases: DataFrame, index: DataFrame, work: Workspace) -> DataFrame:
-    """(phrase, n_slots, offset, term, rank) for each place of each phrase whose
-    words all occur in the index; rank 1 is the rarest word."""
-    slots = phrases.select("phrase").distinct().withColumn("words", F.split("phrase", " ")) \
-        .select("phrase", F.size("words").alias("n_slots"), F.posexplode("words").alias("offset", "term"))
-    slots = work.save(slots, "slots")
-    counts = index.join(slots.select("term").distinct(), "term", "left_semi") \
-        .groupBy("term").agg(F.count("*").alias("n_term"))
-    by_phrase = Window.partitionBy("phrase")
+def _ranked_slots(phrases: DataFrame, index: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """(slots, numbers): ``numbers`` numbers the different phrases; ``slots`` has
+    (number, n_slots, offset, term, rank) for each place of each phrase whose words all
+    occur in the index.  Rank 1 is the rarest word."""
+    numbers = work.save(phrases.select("phrase").distinct()
+                        .select("phrase", F.monotonically_increasing_id().alias("number")), "numbers")
+    slots = numbers.withColumn("words", F.split("phrase", " ")) \
+        .select("number", F.size("words").alias("n_slots"), F.posexplode("words").alias("offset", "term"))
+    terms = work.save(slots.select("term").distinct(), "terms")
+    counts = index.join(sent_if_small(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    by_phrase = Window.partitionBy("number")
     ranked = slots.join(work.save(counts, "term-counts"), "term") \
         .withColumn("present", F.count("*").over(by_phrase)) \
         .withColumn("rank", F.row_number().over(by_phrase.orderBy("n_term", "offset"))) \
         .where("present = n_slots").drop("present", "n_term")
-    return work.save(ranked, "ranked-slots")
+    return work.save(ranked, "ranked-slots"), numbers
+
+
+def _postings_for(places: DataFrame, index: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """The postings of the terms and documents in ``places``.  A list of terms or
+    documents too long to send around is left out, since a join on both follows."""
+    postings = index.where("term IS NOT NULL").select("term", "doc", "pos")
+    for column in ("term", "doc"):
+        wanted = work.save(places.select(column).distinct(), f"{name}-{column}")
+        if is_small(wanted):
+            postings = postings.join(F.broadcast(wanted), column, "left_semi")
+    return postings
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, work: Workspace) -> DataFrame:
     """(phrase, n_slots, doc, start) for every exact occurrence of ``phrases``
     (phrase: words joined by single spaces)."""
-    slots = _ranked_slots(phrases, index, work)
-    found = index.join(slots.where("rank = 1"), "term") \
-        .select("phrase", "n_slots", "doc", (F.col("pos") - F.col("offset")).alias("start")).where("start >= 0")
+    slots, numbers = _ranked_slots(phrases, index, work)
+    rarest = work.save(slots.where("rank = 1").select("number", "n_slots", "offset", "term"), "rarest")
+    found = index.join(sent_if_small(rarest), "term") \
+        .select("number", "n_slots", "doc", (F.col("pos") - F.col("offset")).alias("start")).where("start >= 0")
     found = work.save(found, "starts-1")
     for name, ranks in (("starts-2", F.lit(2)), ("starts-all", F.col("n_slots"))):
-        asked = slots.where(F.col("rank") <= ranks)
-        places = found.join(asked.select("phrase", "offset", "term"), "phrase") \
-            .withColumn("pos", F.col("start") + F.col("offset"))
-        lists = index.join(asked.select("term").distinct(), "term", "left_semi") \
-            .join(found.select("doc").distinct(), "doc", "left_semi")
-        found = places.join(lists.select("term", "doc", "pos"), ["doc", "pos", "term"]) \
-            .groupBy("phrase", "n_slots", "doc", "start").agg(F.count("*").alias("met")) \
+        asked = work.save(slots.where(F.col("rank") <= ranks).select("number", "offset", "term"), f"{name}-slots")
+        places = found.join(sent_if_small(asked), "number") \
+            .select("number", "n_slots", "doc", "start", (F.col("start") + F.col("offset")).alias("pos"), "term")
+        places = work.save(places, f"{name}-places")
+        found = places.join(_postings_for(places, index, work, name), ["doc", "pos", "term"]) \
+            .groupBy("number", "n_slots", "doc", "start").agg(F.count("*").alias("met")) \
             .where(F.col("met") == F.least(ranks, "n_slots")).drop("met")
         found = work.save(found, name)
-    return found
+        work.drop(f"{name}-places")
+    return found.join(sent_if_small(numbers), "number").select("phrase", "n_slots", "doc", "start")
 
 
 def find_near(index: DataFrame, phrases: DataFrame, within: int, work: Workspace) -> DataFrame:
@@ -110,8 +124,8 @@ def find_near(index: DataFrame, phrases: DataFrame, within: int, work: Workspace
     The postings near it are found by cells of ``within`` positions, so a group
     never holds more than three cells.
     """
-    slots = _ranked_slots(phrases, index, work)
-    terms = slots.groupBy("phrase", "term").agg(F.min("rank").alias("rank"))
+    slots, numbers = _ranked_slots(phrases, index, work)
+    terms = slots.join(numbers, "number").groupBy("phrase", "term").agg(F.min("rank").alias("rank"))
     asked = terms.join(terms.groupBy("phrase").agg(F.count("*").alias("n_terms")), "phrase")
     cell = F.floor(F.col("pos") / within)
     anchors = index.join(asked.where("rank = 1"), "term") \
@@ -150,7 +164,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = WINDOW_WO
     work = Workspace(docs.sparkSession, "benchmark-overlap")
     index = build_index(docs, work)
     windows = work.save(cut_windows(items, length), "windows")
-    found = find_phrases(index, windows, work)
+    found = work.save(find_phrases(index, windows, work), "found")
 
     # A span starts where no earlier occurrence reaches.
     ordered = Window.partitionBy("doc").orderBy("start", "end")

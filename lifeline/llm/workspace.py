@@ -11,6 +11,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lifeline.session import fresh_dir
 from lifeline.sources.storage import remove_tree
@@ -24,6 +25,20 @@ WRITE_CONF = {
 }
 
 
+BROADCAST_BYTES = 16 << 20
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a saved table may be sent to every executor, by its measured size."""
+    values = F.sum(F.octet_length(F.concat_ws("", *table.columns)))
+    rows, letters = table.agg(F.count("*"), F.coalesce(values, F.lit(0))).first()
+    return rows * 16 * len(table.columns) + letters <= BROADCAST_BYTES
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if is_small(table) else table
+
+
 @contextmanager
 def write_settings(spark: SparkSession):
     before = {key: spark.conf.get(key, None) for key in WRITE_CONF}
