@@ -158,3 +158,37 @@ def test_rerun_adds_nothing(spark, tmp_path):
     rows = made_up_days(9)
     assert fold(spark, rows, tmp_path) == fold(spark, rows, tmp_path)
     assert identity.fold_new_days(spark, spark.createDataFrame([], SNAPSHOTS), str(tmp_path / "empty")) == {}
+
+
+def test_enrichment_overrides_and_unresolved_rows(spark, tmp_path):
+    # Made-up: Beta becomes Gamma; a curated override moves one row of Alpha; Nobody was never folded.
+    rows = [snapshot(0, "Alpha"), snapshot(0, "Beta"), snapshot(1, "Gamma", former=["Beta"]), snapshot(1, "Alpha", minute=5)]
+    release = fold(spark, rows, tmp_path)
+    table = spark.createDataFrame(
+        [(f"f{n}", name, day(n), dt.datetime(2026, 1, 1, minute), dt.datetime(2026, 1, 1)) for n, name, minute in
+         [(0, "Alpha", 1), (0, "Beta", 1), (1, "Gamma", 1), (1, "Gamma", 2), (1, "Alpha", 1), (1, "Nobody", 1), (1, "Nobody", 1)]],
+        "raw_file_id string, name string, snapshot_date date, fetched_at timestamp, source_file_modified_at timestamp")
+    overrides = spark.createDataFrame([("f0", "Alpha", day(0), "curated", dt.datetime(2026, 2, 1)), ("f0", "Alpha", day(0), "older", dt.datetime(2026, 1, 1))],
+                                      "snapshot_id string, name string, source_file_date date, character_id string, processed_at timestamp")
+    found = identity.enrich_history(spark, table, release, overrides).collect()
+    assert sorted((r.name, (r.snapshot_date - D0).days, r.character_id or "", r.fetched_at.hour) for r in found) == sorted([
+        ("Alpha", 0, "curated", 1), ("Alpha", 1, new_id("Alpha", 0), 1), ("Beta", 0, new_id("Beta", 0), 1),
+        ("Gamma", 1, new_id("Beta", 0), 2), ("Nobody", 1, "", 1), ("Nobody", 1, "", 1)])
+
+
+def test_attribute_stretches(spark):
+    rows = [("a", 0, "K", None), ("a", 1, "K", None), ("a", 9, "K", None), ("a", 10, "K", "g"), ("a", 11, "K", None), ("b", 3, None, None)]
+    table = spark.createDataFrame([(i, day(n), x, y) for i, n, x, y in rows], "character_id string, snapshot_date date, x string, y string")
+    found = identity.attribute_stretches(table, ["x", "y"]).collect()
+    assert {(r.character_id, (r.valid_from - D0).days, (r.valid_to - D0).days, r.x, r.y, r.observed_days, r.is_current) for r in found} == {
+        ("a", 0, 9, "K", None, 3, False), ("a", 10, 10, "K", "g", 1, False), ("a", 11, 11, "K", None, 1, True), ("b", 3, 3, None, None, 1, True)}
+
+
+def test_names_to_fetch(spark, tmp_path):
+    rows = [snapshot(0, "Gone"), *(snapshot(n, "Live", "W1", ["Before"]) for n in range(0, 9))]
+    entities = identity.entities_with_status(spark, fold(spark, rows, tmp_path))
+    ranked = spark.createDataFrame([(" LIVE", "W1"), ("before", "W2"), ("Gone", "W1"), ("Fresh ", "W2"), ("FRESH", "W3"), (" ", "W1"), (None, "W1")],
+                                   "name string, world string")
+    fetch = lambda groups: {(r.character_id, r.name, r.world) for r in identity.names_to_fetch(entities, ranked, groups).collect()}
+    assert fetch(None) == {(new_id("Live", 0), "Live", "W1"), (None, "Gone", "W1"), (None, "Fresh", "W2")}
+    assert fetch(["w2 "]) == {(None, "Fresh", "W2")}
