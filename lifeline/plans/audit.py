@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from lifeline.functions.normalize import group_id
 from lifeline.functions.periods import GRANULARITIES, period_start
-from lifeline.operators.periods import STATUS_PARTIAL_MISSING, period_aggregate
+from lifeline.operators.periods import STATUS_PARTIAL_MISSING, period_aggregate, period_coverage
 from lifeline.plans.calendar import build_calendar_from
-from lifeline.plans.daily import daily_rows, published_behavior
+from lifeline.plans.daily import published_behavior
 from lifeline.plans.groups import group_dimension, normalize_groups
-from lifeline.plans.periodic import CARRY, COVERAGE_CTE, coverage_of
+from lifeline.plans.periodic import CARRY, COVERAGE_CTE, coverage_of, published_days
 from lifeline.sources.tables import character_snapshots, world_snapshots
 
 
@@ -64,9 +64,8 @@ def audit_entity_daily(spark: SparkSession, base_dir: str, entity: DataFrame | N
                        start: str = "2025-10-01", end: str = "2026-12-31") -> DataFrame:
     """One entity's daily fact rows with its group's location and PvP type
     (default entity: the most observed one)."""
-    snaps = character_snapshots(spark, base_dir)
     fact = published_behavior(spark, base_dir)
-    who = entity if entity is not None else busiest_entity(daily_rows(snaps))
+    who = entity if entity is not None else busiest_entity(fact)
     dim = group_dimension(normalize_groups(world_snapshots(spark, base_dir))).select(
         "world_id", "location", "pvp_type")
     rows = (fact.join(F.broadcast(who), "entity", "left_semi")
@@ -81,12 +80,11 @@ def audit_entity_daily(spark: SparkSession, base_dir: str, entity: DataFrame | N
 def audit_entity_periodic(spark: SparkSession, base_dir: str, entity: DataFrame | None = None,
                           granularity: str = "Month") -> DataFrame:
     """One entity's periodic rows of one granularity with period status."""
-    snaps = character_snapshots(spark, base_dir)
     fact = published_behavior(spark, base_dir)
-    who = entity if entity is not None else busiest_entity(daily_rows(snaps))
+    who = entity if entity is not None else busiest_entity(fact)
     agg = period_aggregate(fact.join(F.broadcast(who), "entity", "left_semi"), "entity", CARRY,
                            granularities=[granularity]).withColumnRenamed("period_event", "lifecycle_event")
-    cov = coverage_of(snaps).where(F.col("granularity") == granularity) \
+    cov = period_coverage(published_days(spark, base_dir)).where(F.col("granularity") == granularity) \
         .select("period_start", "period_status")
     return agg.join(cov, "period_start", "left").select(
         "period_start", "entity", "period_status", "level_start", "level", "level_delta_period",

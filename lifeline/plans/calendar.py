@@ -8,8 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeline.session import checkpoint_root
 from lifeline.sources import storage
-from lifeline.sources.tables import character_snapshots
+
+FIRST_DAY, LAST_DAY = "2025-01-01", "2030-12-31"
 
 
 def build_calendar(spark: SparkSession, start, end) -> DataFrame:
@@ -93,6 +95,7 @@ def seed_calendar(spark: SparkSession, path: str, start: dt.date | str,
 
 
 def calendar_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Calendar over the snapshot span (first day to the end of the year of
-    the newest day)."""
-    return build_calendar_from(character_snapshots(spark, base_dir))
+    """The stored calendar of a fixed range, written by the first call only."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/calendar-{FIRST_DAY}-{LAST_DAY}"
+    seed_calendar(spark, path, FIRST_DAY, LAST_DAY)
+    return spark.read.parquet(path)

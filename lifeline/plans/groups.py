@@ -3,11 +3,11 @@ the current group dimension with its lifespan."""
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import os
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeline.functions.normalize import group_id
@@ -16,6 +16,7 @@ from lifeline.operators.dedupe import keep_first
 from lifeline.operators.merge import merge_update, merge_upsert
 from lifeline.session import checkpoint_root
 from lifeline.sources import storage
+from lifeline.sources.releases import Releases
 from lifeline.sources.tables import world_snapshots
 
 STALE_DAYS = 7
@@ -30,7 +31,7 @@ DIMENSION_COLUMNS = ["world_id", "world_name", "location", "pvp_type", "premium_
 
 # A list that names the same group twice is settled by these attributes,
 # ascending, so the choice does not depend on row order.
-TIE_BREAK = ["world_name", "location", "pvp_type", "transfer_type", "world_type"]
+TIE_BREAK = ["location", "pvp_type", "transfer_type", "world_type"]
 
 ATTRIBUTES = ["world_name", "location", "pvp_type", "premium_only", "transfer_type",
               "battleye_protected", "battleye_date", "world_type", "tournament_type"]
@@ -72,15 +73,18 @@ def group_dimension(groups: DataFrame, stale_days: int = STALE_DAYS) -> DataFram
                        .select(*DIMENSION_COLUMNS), stale_days)
 
 
+def newest_first(name: str) -> list[Column]:
+    """The order in which a group's rows count; ``name`` is the column of its name."""
+    return [F.col("source_file_date").desc(), F.col("source_file_modified_at").desc_nulls_last(),
+            F.col("snapshot_id").desc(), *[F.col(c).asc_nulls_last() for c in (name, *TIE_BREAK)]]
+
+
 def newest_sightings(groups: DataFrame) -> DataFrame:
     """Per group id of a batch of group rows: attributes of its newest
     sighting and the first and last day it was seen in the batch."""
     named = groups.withColumnRenamed("world", "world_name")
     latest = keep_first(named, ["world_id"],
-                        [F.col("source_file_date").desc(),
-                         F.col("source_file_modified_at").desc_nulls_last(),
-                         F.col("snapshot_id").desc(),
-                         *[F.col(c).asc_nulls_last() for c in TIE_BREAK]])
+                        newest_first("world_name"))
     span = named.groupBy("world_id").agg(F.min("source_file_date").alias("first_seen_date"),
                                          F.max("source_file_date").alias("last_seen_date"))
     return latest.select("world_id", *ATTRIBUTES).join(span, "world_id")
@@ -125,54 +129,44 @@ def reactivate_seen(dimension: DataFrame, sightings: DataFrame) -> DataFrame:
         condition=~F.col("t.is_active"))
 
 
-class DimensionStore:
-    """Versions of the group dimension, one folder per high-water day."""
-
-    PREFIX = "upto="
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def version(self, day: dt.date) -> str:
-        return f"{self.root}/{self.PREFIX}{day.isoformat()}"
-
-    def watermark(self, spark: SparkSession) -> dt.date | None:
-        days = [dt.date.fromisoformat(n[len(self.PREFIX):])
-                for n in storage.list_dirs(spark, self.root) if n.startswith(self.PREFIX)]
-        done = [d for d in days if storage.exists(spark, self.version(d) + "/_SUCCESS")]
-        return max(done) if done else None
-
-
-def maintain_group_dimension(spark: SparkSession, groups: DataFrame, store: DimensionStore,
-                             stale_days: int = STALE_DAYS) -> DataFrame:
-    """Resume from the stored high-water day, upsert every newer day of
-    ``groups`` and store the new version (the old ones stay readable).
-    Returns the current dimension."""
-    mark = store.watermark(spark)
-    if mark is None:
-        current = newest_sightings(groups.limit(0)).withColumn("is_active", F.lit(True)) \
-            .select(*DIMENSION_COLUMNS)
-        batch = groups
-    else:
-        current = spark.read.parquet(store.version(mark))
-        batch = groups.where(F.col("source_file_date") > F.lit(mark))
-    top = batch.agg(F.max("source_file_date")).first()[0]
-    if top is None:
-        return current
-    upsert_dimension(current, batch, stale_days).write.mode("overwrite").parquet(store.version(top))
-    return spark.read.parquet(store.version(top))
-
-
-def group_dimension_store(spark: SparkSession, base_dir: str) -> DimensionStore:
+def load_groups(spark: SparkSession, worlds: DataFrame, root: str) -> dict[str, Any]:
+    """Add the files of ``worlds`` that are not in the store at ``root`` yet, and
+    bring the newest sighting of each group up to date; returns the release.
+
+    Files are known by their key, so a second file for a stored day is taken up too:
+    of a group's rows for its last day, that of the later file counts.
+    """
+    store = Releases(spark, root)
+    before = store.latest()
+    if before:
+        loaded = spark.read.parquet(*before["history"]).select(F.col("snapshot_id").alias("raw_file_id")).distinct()
+        worlds = worlds.join(loaded, "raw_file_id", "left_anti")
+    part = store.write(normalize_groups(worlds), "history")
+    new = spark.read.parquet(part)
+    if new.isEmpty():
+        return before
+    rows = new.withColumn("first_seen_date", F.col("source_file_date"))
+    if before:
+        rows = rows.unionByName(spark.read.parquet(before["sightings"]))
+    first = rows.groupBy("world_id").agg(F.min("first_seen_date").alias("first_seen_date"))
+    newest = keep_first(rows.drop("first_seen_date"), ["world_id"], newest_first("world")).join(first, "world_id")
+    return store.commit(before, history=[*before.get("history", []), part], sightings=store.write(newest, "sightings"))
+
+
+def stored_dimension(spark: SparkSession, release: dict[str, Any]) -> DataFrame:
+    """The current group dimension of a release."""
+    sightings = spark.read.parquet(release["sightings"]).withColumnsRenamed({"world": "world_name", "source_file_date": "last_seen_date"})
+    return mark_active(sightings.withColumn("is_active", F.lit(True)).select(*DIMENSION_COLUMNS))
+
+
+def _load_all(spark: SparkSession, base_dir: str) -> dict[str, Any]:
     key = hashlib.sha1(storage.full_path(spark, base_dir).encode()).hexdigest()[:16]
-    return DimensionStore(os.path.join(checkpoint_root(spark), f"group-dimension-{key}"))
+    return load_groups(spark, world_snapshots(spark, base_dir), os.path.join(checkpoint_root(spark), f"groups-{key}"))
 
 
 def group_dimension_lifespan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current group dimension, kept up to date incrementally from the
-    group lists in ``base_dir``."""
-    groups = normalize_groups(world_snapshots(spark, base_dir))
-    return maintain_group_dimension(spark, groups, group_dimension_store(spark, base_dir))
+    """The current group dimension, kept up to date as group lists arrive."""
+    return stored_dimension(spark, _load_all(spark, base_dir))
 
 
 def group_dimension_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,8 +174,9 @@ def group_dimension_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def group_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every group element of every daily list as a typed row."""
-    return normalize_groups(world_snapshots(spark, base_dir)).select(*GROUP_COLUMNS)
+    """The group history: every element of every daily list as a typed row, each
+    file loaded once."""
+    return spark.read.parquet(*_load_all(spark, base_dir)["history"]).select(*GROUP_COLUMNS)
 
 
 # --- reference SQL (DuckDB) used by the tests ---------------------------------
