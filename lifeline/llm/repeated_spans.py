@@ -113,7 +113,7 @@ def _removal(length: int):
             firsts, lasts = batch.column("firsts").to_pylist(), batch.column("lasts").to_pylist()
             for text, first, last in zip(batch.column("text").to_pylist(), firsts, lasts, strict=True):
                 data = (text or "").encode()
-                removed, count, at, kept = 0, 0, 0, hashlib.sha256()
+                removed, count, at, kept = 0, 0, 0, []
                 if first:
                     order = np.argsort(first, kind="stable")
                     first, end = np.array(first)[order], np.maximum.accumulate(np.array(last)[order] + length)
@@ -121,22 +121,23 @@ def _removal(length: int):
                     first, end = first[opens].tolist(), end[np.append(np.flatnonzero(opens)[1:], len(end)) - 1].tolist()
                     count = len(first)
                     for a, b in zip(first, end, strict=True):
-                        kept.update(data[at:a])
+                        kept.append(data[at:a])
                         removed, at = removed + b - a, b
-                kept.update(data[at:])
-                rows.append((len(data), removed, count, kept.hexdigest()))
+                kept = b"".join([*kept, data[at:]])
+                rows.append((len(data), removed, count, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
             if rows:
                 columns = [pa.array(c) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns],
-                                                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                                                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
-    return run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 
 
 def remove_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every row of ``docs`` (doc_id, text; other columns are ignored) with
-    ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept_sha256`` of what stays.
+    ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), and what stays:
+    ``kept_sha256`` of its bytes and ``kept_text``, without the characters that a
+    cut leaves incomplete.
 
     Strings are judged on the input, in UTF-8, and never cross texts.  A
     NULL text counts as empty; a text shorter than ``length`` keeps all.  Of repeated

@@ -28,7 +28,7 @@ from lifeline.llm.workspace import Workspace
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 16
-CHUNK_IDS = 1 << 20
+CHUNK_IDS = 1 << 18
 WORDS_AT_ONCE = 400
 FILE_SCHEMA = "part int, chunk int, first_id long, doc_ids array<long>, sizes array<long>, planes array<binary>"
 
@@ -130,7 +130,8 @@ def token_index(files: DataFrame) -> DataFrame:
 
     def read(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
                 ends = np.cumsum([0, *row["sizes"]])
                 letters = unpack(row["planes"]).tobytes()
                 yield pa.RecordBatch.from_pydict({
@@ -139,7 +140,8 @@ def token_index(files: DataFrame) -> DataFrame:
                     "n_tokens": np.diff(ends),
                     "ids_crc32": [zlib.crc32(letters[4 * a:4 * b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]})
 
-    return files.join(parts, "part").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # One row for each part: sent to the chunks, so that these do not move.
+    return files.join(F.broadcast(parts), "part").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenized_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -98,7 +98,8 @@ def test_repeated_spans_equal_brute_force(docs, texts):
                 gone[p:p + length] = True
         kept = bytes(b for b, g in zip(d, gone, strict=False) if not g)
         runs = int((gone[:-1] & ~np.concatenate([[False], gone[:-1]])[:-1]).sum())
-        assert tuple(found[i]) == (i, len(d), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
+        assert tuple(found[i]) == (i, len(d), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(),
+                                   kept.decode(errors="ignore"))
 
 
 def test_mixing_meets_weights_and_repeats_itself(spark):
