@@ -70,14 +70,6 @@ def activity_flags(df: DataFrame, last_activity: str = "last_login_at",
     return out
 
 
-def presence_flags(df: DataFrame, flags: dict[str, object]) -> DataFrame:
-    """Boolean columns that say whether a value is present."""
-    out = df
-    for name, cond in flags.items():
-        out = out.withColumn(name, cond)
-    return out
-
-
 def lifecycle_stage(df: DataFrame, entity: str, date_col: str = "snapshot_date",
                     active_days: int = ACTIVE_DAYS,
                     dormant_days: int = DORMANT_DAYS) -> DataFrame:

@@ -27,14 +27,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it is missing)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-
-
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the files in ``path`` (empty when it is missing)."""
     fs, p = _fs(spark, path)
