@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifeline.llm.components import connected_components
@@ -29,6 +29,10 @@ THRESHOLD = (80, 100)
 # it with a chance below 1e-8; a closer pair is safer still.
 BLOCKS = 48
 FILTER_WORDS = 4
+# Members of a join key up to which all of them are compared with each other.
+CROWD = 8
+# Ratio of the sizes of sets that are looked up together.
+SIZE_CLASS = 1.04
 
 
 def size_bands(limit: int, threshold: tuple[int, int] = THRESHOLD) -> np.ndarray:
@@ -130,24 +134,58 @@ def _may_link(threshold: tuple[int, int]) -> Column:
         & (flips * (whole + part) <= (F.col("n_a") + F.col("n_b")) * (whole - part))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, words: int, threshold: tuple[int, int],
-           work: Workspace, name: str) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, threshold: tuple[int, int]) -> DataFrame:
     """The pairs (a, b) whose similarity reaches the threshold."""
     part, whole = threshold
-    pairs = work.save(pairs, f"{name}-pairs")
-    run, schema = _sets(words)
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = work.save(texts.join(wanted, "doc_id", "left_semi").mapInArrow(run, schema), f"{name}-sets")
     both = F.size(F.array_intersect("x", "y"))
-    links = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a") \
+    return pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b") \
         .where(both * whole >= (F.size("x") + F.size("y") - both) * part).select("a", "b")
-    links = work.save(links, f"{name}-links")
-    work.drop(f"{name}-pairs", f"{name}-sets")
-    return links
 
 
-def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: tuple[int, int] = THRESHOLD) -> DataFrame:
+def _met(rows: DataFrame, threshold: tuple[int, int]) -> DataFrame:
+    """The different pairs (a, b) of ``rows`` (key, node, n, bits) that share a key and may link."""
+    one, two = (rows.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "bits"))) for s in "ab")
+    return one.join(two, "key").where("node_a < node_b").where(_may_link(threshold)) \
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def _met_by_rare_shingles(sets: DataFrame, apart: DataFrame, threshold: tuple[int, int], work: Workspace) -> DataFrame:
+    """All pairs (a, b) of ``apart`` (node, component, n, bits) that may link and lie in
+    different components, found by the rarest shingles of their ``sets``.
+
+    Two linked sets share a number of shingles that follows from their sizes.  So
+    for each class of sizes a set counts those of its shingles that sets of that class in
+    other components have.  If these are too few, nothing there can link.  Else it
+    meets the class by the rarest of them only, enough to have one in common with any linked set."""
+    part, whole = threshold
+    rows = sets.select(F.explode("shingles").alias("shingle"), F.col("doc_id").alias("node")) \
+        .join(apart.drop("bits"), "node").withColumn("class", F.floor(F.log("n") / F.log(F.lit(SIZE_CLASS))))
+    spread = [F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high")]
+    often = rows.groupBy("shingle").agg(*spread).where("low < high").select("shingle", "sets")
+    shared = rows.join(often, "shingle")
+    covered = shared.groupBy("node").agg(F.count("*").alias("shared"), F.first("n").alias("n")) \
+        .where(F.col("shared") * whole >= F.col("n") * part).select("node")
+    shared = work.save(shared.join(covered, "node", "left_semi"), "common")
+    classes = shared.groupBy("shingle", "class").agg(*spread[1:]).withColumnRenamed("class", "other")
+    least = shared.groupBy(F.col("class").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    met = shared.join(classes.join(F.broadcast(least), "other"), "shingle") \
+        .where("low <> component or high <> component") \
+        .where((F.col("most") * whole >= F.col("n") * part) & (F.col("n") * whole >= F.col("least") * part)) \
+        .withColumn("needed", F.ceil((F.col("n") + F.col("least")) * part / (whole + part)))
+    each = Window.partitionBy("node", "other")
+    rare = met.withColumn("shared", F.count("*").over(each)).where("shared >= needed") \
+        .withColumn("place", F.row_number().over(each.orderBy("sets", "shingle"))).where("place <= shared - needed + 1")
+    rare = work.save(rare.select("shingle", "class", "other", "node").join(apart, "node"), "rare")
+    one, two = (rare.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("class", "other", "node", "component", "n", "bits")))
+                for s in "ab")
+    return one.join(two, (one["shingle"] == two["shingle"]) & F.expr(
+        "class_a = other_b and other_a = class_b and node_a < node_b and component_a <> component_b") & _may_link(threshold)) \
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: tuple[int, int] = THRESHOLD,
+                    crowd: int = CROWD) -> DataFrame:
     """Every row of ``docs`` (doc_id, text; other columns are ignored) with
     ``n_shingles`` and ``component_id``, the smallest doc_id that links reach.
 
@@ -156,10 +194,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: tuple[int, i
     texts is.  A row without doc_id gets the component of documents with equal shingles,
     or NULL.  An empty table gives an empty result.
 
-    Documents with equal sets are merged first, so copies cost one row.  The
-    members of a join key are first checked against its smallest one, not
-    against each other.  Members that this leaves in different components are
-    then checked in pairs, so no link between components is missed.
+    Documents with equal sets are merged first, so copies cost one row.  All
+    members of a join key are checked against its smallest one, and those of a
+    key with at most ``crowd`` members against each other.  Where this leaves
+    members of a larger key in different components, these meet again by their
+    rarest shingles.  A passage that very many documents quote is not among
+    those, so they are not compared in pairs, and no link is lost.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "near-duplicates")
@@ -167,36 +207,47 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: tuple[int, i
     run, schema = _sketches(words, threshold)
     sketches = work.save(texts.mapInArrow(run, schema), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
-    sets = work.save(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")), "sets")
-    nodes = work.save(sketches.join(sets.withColumn("doc_id", F.col("node")), [*same, "doc_id"], "left_semi"), "nodes")
+    merged = work.save(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")), "merged")
+    nodes = work.save(sketches.join(merged.withColumn("doc_id", F.col("node")), [*same, "doc_id"], "left_semi")
+                      .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "bits", "keys"), "nodes")
+    documents = work.save(sketches.select("doc_id", *same), "documents")
+    work.drop("sketches")
 
     # A join, not a window: Spark can split a key that very many nodes share.
-    keyed = nodes.select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"))
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")) \
-        .where("hub < last").select("key", "hub")
-    shared = keyed.join(hubs, "key").select("key", "node", "hub")
-    shared = work.save(shared, "shared")
-    side = lambda s: nodes.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"),
-                                  F.col("bits").alias(f"bits_{s}"))
-    pairs = shared.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct() \
+    keyed = nodes.select(F.explode("keys").alias("key"), "node")
+    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"))
+    others = work.save(keyed.join(hubs, "key").where("hub < node"), "others")
+    nodes = work.save(nodes.drop("keys"), "sizes")
+    work.drop("nodes")
+
+    sizes = others.groupBy("key", "hub").agg((F.count("*") + 1).alias("members"))
+    few = sizes.where(F.col("members").between(3, crowd)).select("key")
+    many = sizes.where(F.col("members") > crowd).select("key", "hub")
+    crowded = work.save(others.join(many.select("key"), "key", "left_semi").select("key", "node")
+                        .union(many.select("key", F.col("hub").alias("node"))), "crowded")
+    side = lambda s: nodes.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}"))
+    first = others.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct() \
         .join(side("a"), "a").join(side("b"), "b").where(_may_link(threshold)).select("a", "b")
-    links = _links(pairs, texts, words, threshold, work, "first")
+    small = others.join(few, "key", "left_semi").join(nodes, "node")
+    pairs = work.save(first.union(_met(small, threshold)).distinct(), "pairs")
+    work.drop("others")
+
+    run, schema = _sets(words)
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded.select("node")).distinct()
+    sets = work.save(texts.join(wanted, "doc_id", "left_semi").mapInArrow(run, schema), "sets")
+    links = work.save(_links(pairs, sets, threshold), "links")
     found = work.save(connected_components(links, work, "stars"), "found")
 
-    placed = shared.join(found, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
+    placed = crowded.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("key")
-    placed = placed.join(split, "key", "left_semi").join(side("node"), "node")
-    placed = work.save(placed, "split")
-    one, two = (placed.select("key", F.col("node").alias(s), F.col("component").alias(f"of_{s}"),
-                              F.col("n_node").alias(f"n_{s}"), F.col("bits_node").alias(f"bits_{s}")) for s in "ab")
-    across = (one["key"] == two["key"]) & F.expr("a < b and of_a <> of_b") & _may_link(threshold)
-    more = _links(one.join(two, across).select("a", "b").distinct(), texts, words, threshold, work, "second")
+    apart = work.save(placed.join(split, "key", "left_semi").select("node", "component").distinct().join(nodes, "node"), "apart")
+    again = sets.join(apart.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    more = _links(work.save(_met_by_rare_shingles(again, apart, threshold, work), "met"), sets, threshold)
     found = work.save(connected_components(links.union(more), work, "all"), "components")
 
-    named = sets.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
-    result = sketches.select("doc_id", *same).join(named, same, "left").select(
+    named = merged.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
+    result = documents.join(named, same, "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
     result = work.save(result, "result")

@@ -62,20 +62,49 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_near_duplicates_equal_brute_force(docs, texts):
+def near_duplicate_components(texts):
+    """(set size, component) of each text, from all pairs."""
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
         sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    links = [(a, b) for b, y in enumerate(sets) for a, x in enumerate(sets[:b])
+             if x and 100 * len(x & y) >= 80 * len(x | y)]
     component = list(range(len(sets)))
     for _ in sets:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and 100 * len(x & y) >= 80 * len(x | y):
-                    component[a] = min(component[a], component[b])
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return {i: (len(s), component[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicates_equal_brute_force(docs, texts):
     found = by_id(shingle_join.near_duplicates(docs))
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {
-        i: (len(s), component[i]) for i, s in enumerate(sets)}
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == near_duplicate_components(texts)
+
+
+@pytest.mark.parametrize("crowd", [1, 8])
+def test_near_duplicates_of_long_and_crowded_texts_equal_brute_force(spark, crowd):
+    """Invented texts: long ones, many variants about as far apart as the threshold, and a passage that many quote."""
+    pick = random.Random(11)
+    words = lambda n: [f"w{pick.randrange(5000)}" for _ in range(n)]
+
+    def changed(text, changes):
+        text = list(text)
+        for at in pick.sample(range(len(text)), changes):
+            text[at] = f"new{pick.randrange(10 ** 6)}"
+        return " ".join(text)
+
+    texts = []
+    for size, copies in ((4000, 12), (300, 60), (90, 30)):
+        base = words(size)
+        texts += [changed(base, pick.randrange(size // 80, size // 28)) for _ in range(copies)]
+    passage = words(120)
+    texts += [" ".join(words(pick.randrange(10, 60)) + passage + words(pick.randrange(10, 60))) for _ in range(40)]
+    pick.shuffle(texts)
+    expected = near_duplicate_components(texts)
+    assert 20 < len({c for _, c in expected.values()}) < len(texts) - 20
+    found = by_id(shingle_join.near_duplicates(documents(spark, texts), crowd=crowd))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == expected
 
 
 @pytest.mark.parametrize("capacity", [2, 1 << 20])
