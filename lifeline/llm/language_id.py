@@ -157,7 +157,8 @@ def identify_languages(docs: DataFrame, **fit_options) -> DataFrame:
 
     The given language serves learning only.  A text that is NULL or has no
     letter is ``und`` with score 0, and rejected; so is every text when
-    no labelled one exists.  Repeated rows get equal results."""
+    no labelled one exists.  A text too short to have anything in common with a
+    language, such as a single letter, is rejected too.  Repeated rows get equal results."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
     langs, centres, idf, cosines, sizes = fit(docs, **fit_options)
     names = np.array([*langs, UNKNOWN], object)
@@ -177,7 +178,7 @@ def identify_languages(docs: DataFrame, **fit_options) -> DataFrame:
             score = np.clip(near[np.arange(len(text)), best], 0, 1).astype(float)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(names[best], pa.string()),
-                 pa.array(score), pa.array((best == len(langs)) | (score < bounds(cosines, sizes, grams)))],
+                 pa.array(score), pa.array((best == len(langs)) | (score <= 0) | (score < bounds(cosines, sizes, grams)))],
                 names=["doc_id", "held_out", "lang_pred", "score", "rejected"])
 
     return docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out")).mapInArrow(
