@@ -26,7 +26,8 @@ from lifeline.llm.known_words import KnownWords, spans
 
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
-CHUNK_CHARACTERS = 1 << 21
+# Each character takes about 80 bytes while its text is encoded.
+CHUNK_CHARACTERS = 1 << 18
 SPACE = "▁"
 NO_MERGE = np.int32(2**31 - 1)
 SLOTS = 1 << 20
