@@ -280,8 +280,8 @@ def test_languages_of_held_out_texts(spark, docs):
 def test_noise_and_unlearned_languages_are_rejected(spark):
     table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
     pick = random.Random(4)
-    # Made-up texts: random letters, Finnish and Turkish.
-    odd = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=1500)),
+    # Made-up texts: a single letter, random letters, Finnish and Turkish.
+    odd = ["x", "".join(pick.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=1500)),
            "Aamulla lapset kävelivät metsän läpi kouluun ja juttelivat keskenään kesän lomasta. Järven rannalla "
            "istui vanha mies, joka kertoi heille tarinoita talvesta, lumesta ja pitkistä hiihtoretkistä pohjoisessa.",
            "Sabahleyin çocuklar ormanın içinden okula yürüdüler ve yaz tatili hakkında konuştular. Gölün kıyısında "
