@@ -6,6 +6,8 @@ from lifeline.operators.cohort import cohort_anchor, cohort_retention, cohort_si
 from lifeline.operators.lifecycle import behavior_fact
 from lifeline.operators.periods import period_aggregate, period_deltas
 from lifeline.plans import audit
+from lifeline.plans.daily import behavior_by_name
+from lifeline.sources.tables import character_snapshots
 
 DAILY = "entity string, snapshot_date date, level int, last_login_at timestamp, world string"
 
@@ -46,6 +48,12 @@ def test_deltas_skip_missing_periods(spark):
     assert got["Week", "2026-02-02"] == (2, None, None) and got["Day", "2026-02-10"] == (None, None, None)
 
 
+def test_days_are_shuffled_once_for_all_granularities(spark, odd, capsys):
+    fact = behavior_by_name(character_snapshots(spark, odd))
+    period_aggregate(fact, "entity", ["level", "world"]).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 def test_cohorts(spark):
     rows = [("a", "2026-01-01", "new", True, "W1"), ("b", "2026-01-01", "new", False, "W1"), ("c", "2026-01-01", "new", True, None),
             ("a", "2026-02-01", None, True, "W2"), ("b", "2026-03-01", "returning", True, "W1"), ("a", "2026-03-01", "new", False, "W1"),
@@ -60,6 +68,13 @@ def test_cohorts(spark):
         ("W1", 0, 2, 1, 0.5), ("W1", 1, 2, 1, 0.5), ("W1", 2, 2, 1, 0.5), (None, 0, 1, 1, 1.0)}
 
 
+def test_cohort_sizes_are_counted_before_the_cube(spark, capsys):
+    periods = period_aggregate(made_up_fact(spark), "entity", ["world"]).withColumnRenamed("period_event", "lifecycle_event")
+    cohort_retention(cohort_anchor(periods, dims=["world"]), periods, dims=["world"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Aggregate") < plan.index("Window")
+
+
 def test_audits_show_the_rows_of_one_entity(spark, odd):
     who = spark.createDataFrame([("no such entity",)], "entity string")
     assert audit.audit_entity_daily(spark, odd, who).isEmpty() and audit.audit_entity_periodic(spark, odd, who).isEmpty()
