@@ -110,6 +110,17 @@ def test_equals_plain_fold_with_and_without_stops(spark, tmp_path, seed):
     assert ids(spark, fold(spark, rows, tmp_path / "stops", [middle - 3, middle])) == want
 
 
+def test_unchanged_days_of_a_name_are_one_stretch(spark, tmp_path):
+    # Made-up: Alpha is away for 5 and for 8 days and then moves; Beta and Gamma swap in between.
+    rows = [snapshot(n, "Alpha", "W1" if n < 30 else "W2") for n in [*range(10), 14, 15, 23, 24, 30, 31]]
+    rows += [snapshot(n, "Beta" if n < 12 else "Gamma", former=["Beta"]) for n in range(32)]
+    table = spark.createDataFrame(rows, SNAPSHOTS)
+    found = identity.name_stretches(identity.name_sightings(table)).where("name = 'Alpha'").collect()
+    assert sorted(((r.seen[0].day - D0).days, len(r.seen)) for r in found) == [(0, 12), (23, 2), (30, 2)]
+    assert ids(spark, fold(spark, rows, tmp_path / "whole")) == plain_fold(rows)
+    assert ids(spark, fold(spark, rows, tmp_path / "stops", [4, 13])) == plain_fold(rows)
+
+
 def test_renames_returns_and_merges(spark, tmp_path):
     # Made-up: Beta becomes Gamma; Delta and Alpha are away for more than a week
     # of snapshots and get new ids, and only Delta comes back in its group.

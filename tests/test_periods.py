@@ -6,8 +6,6 @@ from lifeline.operators.cohort import cohort_anchor, cohort_retention, cohort_si
 from lifeline.operators.lifecycle import behavior_fact
 from lifeline.operators.periods import period_aggregate, period_deltas
 from lifeline.plans import audit
-from lifeline.plans.daily import behavior_by_name
-from lifeline.sources.tables import character_snapshots
 
 DAILY = "entity string, snapshot_date date, level int, last_login_at timestamp, world string"
 
@@ -48,9 +46,8 @@ def test_deltas_skip_missing_periods(spark):
     assert got["Week", "2026-02-02"] == (2, None, None) and got["Day", "2026-02-10"] == (None, None, None)
 
 
-def test_days_are_shuffled_once_for_all_granularities(spark, odd, capsys):
-    fact = behavior_by_name(character_snapshots(spark, odd))
-    period_aggregate(fact, "entity", ["level", "world"]).explain()
+def test_days_are_shuffled_once_for_all_granularities(spark, capsys):
+    period_aggregate(made_up_fact(spark), "entity", ["level", "world"]).explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
 
 
