@@ -187,6 +187,11 @@ def test_enrichment_overrides_and_unresolved_rows(spark, tmp_path):
         ("Gamma", 1, new_id("Beta", 0), 2), ("Nobody", 1, "", 1), ("Nobody", 1, "", 1)])
 
 
+def test_cohorts_read_the_stored_periods(spark, odd, capsys):
+    identity.cohort_retention_job(spark, odd).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
 def test_attribute_stretches(spark):
     rows = [("a", 0, "K", None), ("a", 1, "K", None), ("a", 9, "K", None), ("a", 10, "K", "g"), ("a", 11, "K", None), ("b", 3, None, None)]
     table = spark.createDataFrame([(i, day(n), x, y) for i, n, x, y in rows], "character_id string, snapshot_date date, x string, y string")
