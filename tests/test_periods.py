@@ -66,7 +66,7 @@ def test_cohorts(spark):
 
 
 def test_cohort_sizes_are_counted_before_the_cube(spark, capsys):
-    periods = period_aggregate(made_up_fact(spark), "entity", ["world"]).withColumnRenamed("period_event", "lifecycle_event")
+    periods = period_aggregate(made_up_fact(spark), "entity", ["level", "world"]).withColumnRenamed("period_event", "lifecycle_event")
     cohort_retention(cohort_anchor(periods, dims=["world"]), periods, dims=["world"]).explain()
     plan = capsys.readouterr().out
     assert plan.index("Aggregate") < plan.index("Window")
