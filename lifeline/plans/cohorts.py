@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lifeline.operators.cohort import (
     COHORT_DIMS, cohort_anchor, cohort_retention, cohort_size, retention_by_segment,
 )
+from lifeline.operators.dealing import dealt_out
 from lifeline.operators.periods import period_coverage
 from lifeline.plans.periodic import published_days, published_periods
 
@@ -22,7 +23,7 @@ def _periodic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cube_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    periodic = _periodic(spark, base_dir)
+    periodic = dealt_out(_periodic(spark, base_dir), "granularity", "entity")
     return cohort_retention(cohort_anchor(periodic), periodic)
 
 
