@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lifeline.operators.dealing import dealt_out
 from lifeline.plans.daily import published_behavior
 
 HORIZON_DAYS = 30
@@ -65,4 +66,4 @@ def score_churn(examples: DataFrame, score_from: dt.date = SCORE_FROM, horizon:
 
 def churn_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each active entity is to churn within 30 days, per day."""
-    return score_churn(churn_examples(published_behavior(spark, base_dir)))
+    return score_churn(churn_examples(dealt_out(published_behavior(spark, base_dir), "entity")))
