@@ -13,6 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lifeline.functions.periods import GRANULARITIES
+from lifeline.operators.dealing import dealt_out
 from lifeline.operators.lifecycle import (
     DAY_NUMBER, LAG_DAYS, activity_flags, calendar_lag_delta, lifecycle_event, lifecycle_stage, with_day_number,
 )
@@ -114,12 +116,14 @@ def refresh_periods(spark: SparkSession, fact: DataFrame, root: str) -> dict[str
 
     # Quarters are the longest periods, so no touched one starts before the first of these.
     rows = fact.where(F.col("snapshot_date").between(min(t["period_start"] for t in touched), max(t["period_end"] for t in touched)))
-    rebuilt = period_aggregate(rows, "entity", CARRY).join(keys, PERIOD_KEY, "left_semi")
+    rebuilt = period_aggregate(dealt_out(rows, "entity"), "entity", CARRY).join(keys, PERIOD_KEY, "left_semi")
     rebuilt = rebuilt.withColumnRenamed("period_event", "lifecycle_event").withColumn("published_run", F.lit(run))
     if before:
         earlier = read_periods(spark, before).join(keys, PERIOD_KEY, "left_anti") \
             .select(*PERIOD_KEY, "period_ordinal", "entity", "level")
         rebuilt = rebuilt.unionByName(earlier, allowMissingColumns=True)
+    # A day lies in one period of each granularity.
+    rebuilt = dealt_out(rebuilt, "entity", rows=len(GRANULARITIES) * fact.count())
     part = store.write(period_deltas(rebuilt, "entity").where("published_run IS NOT NULL"), "periods")
 
     periods = {granularity: dict(starts) for granularity, starts in before.get("periods", {}).items()}
