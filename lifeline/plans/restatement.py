@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeline.operators.dealing import dealt_out
 from lifeline.operators.dedupe import keep_first
 from lifeline.operators.lifecycle import behavior_fact
 from lifeline.plans.daily import FACT_COLUMNS, daily_rows, latest_fetch_order
@@ -42,7 +43,7 @@ def restate_daily_fact(spark: SparkSession, arrived: DataFrame, root: str) -> di
         return before
 
     entities = incoming.select("entity").distinct()
-    rows = spark.read.parquet(*before.get("rows", []), part).join(entities, "entity", "left_semi")
+    rows = dealt_out(spark.read.parquet(*before.get("rows", []), part), "entity").join(entities, "entity", "left_semi")
     afresh = behavior_fact(keep_first(rows, ["entity", "snapshot_date"], latest_fetch_order()), "entity") \
         .select(*FACT_COLUMNS)
     afresh = spark.read.parquet(store.write(afresh, "afresh"))
