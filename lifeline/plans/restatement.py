@@ -43,7 +43,9 @@ def restate_daily_fact(spark: SparkSession, arrived: DataFrame, root: str) -> di
         return before
 
     entities = incoming.select("entity").distinct()
-    rows = dealt_out(spark.read.parquet(*before.get("rows", []), part), "entity").join(entities, "entity", "left_semi")
+    taken_up = spark.read.parquet(*before.get("rows", []), part)
+    touched = taken_up.join(entities, "entity", "left_semi") if before else taken_up
+    rows = dealt_out(touched, "entity", rows=taken_up.count())
     afresh = behavior_fact(keep_first(rows, ["entity", "snapshot_date"], latest_fetch_order()), "entity") \
         .select(*FACT_COLUMNS)
     afresh = spark.read.parquet(store.write(afresh, "afresh"))
