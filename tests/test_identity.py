@@ -4,8 +4,10 @@ import datetime as dt
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
+from lifeline.operators import identity as rules
 from lifeline.operators.name_states import name_intervals
 from lifeline.plans import identity
 
@@ -110,6 +112,54 @@ def test_equals_plain_fold_with_and_without_stops(spark, tmp_path, seed):
     assert ids(spark, fold(spark, rows, tmp_path / "stops", [middle - 3, middle])) == want
 
 
+def steady_days(seed):
+    """Invented snapshots of few names that mostly stay as they are, with days missing."""
+    pick = random.Random(seed)
+    names, rows, held, n = ["A", "B", "C", "D", "E"], [], {}, 0
+    for _ in range(60):
+        n += pick.choice([1] * 12 + [3, 7, 8, 190])
+        for name in names:
+            if name not in held or pick.random() < 0.05:
+                held[name] = pick.choice(["W1", " w1", "W2", None]), pick.choice([None, [], [pick.choice(names)]]), pick.random() < 0.7
+            world, former, is_there = held[name]
+            if is_there and pick.random() < 0.9:
+                rows.append(snapshot(n, name, world, former, pick.randrange(50)))
+    return rows
+
+
+def replayed(rows):
+    """The replay of ``rows`` as one group, without Spark."""
+    sightings = sorted(((profile[0], date, profile[1], [profile[0], *sorted({f for f in profile[2] or [] if f} - {profile[0]})], at)
+                        for profile, _, date, at, _ in rows), key=lambda r: r[:2])
+    table = pa.table(dict(zip(("name", "day", "world", "locked_names", "fetched_at"), map(list, zip(*sightings)))))
+    runs = pa.Table.from_batches(rules.stretches(table.to_batches(max_chunksize=100))).to_pylist()
+    runs.sort(key=lambda r: r["seen"][0]["day"])
+    number = lambda d: (d - dt.date(1970, 1, 1)).days
+    batch = pa.RecordBatch.from_pydict({
+        "name_group": ["g"] * len(runs), "entity": [None] * len(runs), **{c: [r[c] for r in runs] for c in ("name", "world", "locked_names")},
+        "days": pa.array([[number(x["day"]) for x in r["seen"]] for r in runs], pa.list_(pa.int32())),
+        "fetched_at": pa.array([[int(x["fetched_at"].timestamp()) for x in r["seen"]] for r in runs], pa.list_(pa.int64()))})
+    found = pa.Table.from_batches(rules.replay([batch], sorted({r[2] for r in rows}))).to_pylist()
+    kept = {i: r["entity"]["character_id"] for r in found if r["entity"] for i in r["entity"]["merged_ids"]}
+    return {(m["name"], (d - D0).days): kept.get(m["character_id"], m["character_id"])
+            for m in (r["matched"] for r in found) if m for d in m["days"]}
+
+
+def test_steady_names_equal_plain_fold():
+    for seed in range(60):
+        for rows in (steady_days(seed), made_up_days(seed)):
+            assert replayed(rows) == plain_fold(rows)
+
+
+def test_linked_names_are_matched_only_when_one_changes(monkeypatch):
+    # Made-up: Beta once was Alpha, and a second Alpha is there as well; Beta moves on day 60.
+    rows = [snapshot(n, "Alpha") for n in range(90)] + [snapshot(n, "Beta", "W1" if n < 60 else "W2", ["Alpha"]) for n in range(90)]
+    match_day, matched = rules.NameGroup.match_day, []
+    monkeypatch.setattr(rules.NameGroup, "match_day", lambda group, *day: matched.append(day) or match_day(group, *day))
+    assert replayed(rows) == plain_fold(rows)
+    assert len(matched) <= 4
+
+
 def test_unchanged_days_of_a_name_are_one_stretch(spark, tmp_path):
     # Made-up: Alpha is away for 5 and for 8 days and then moves; Beta and Gamma swap in between.
     rows = [snapshot(n, "Alpha", "W1" if n < 30 else "W2") for n in [*range(10), 14, 15, 23, 24, 30, 31]]
