@@ -171,6 +171,15 @@ def test_unchanged_days_of_a_name_are_one_stretch(spark, tmp_path):
     assert ids(spark, fold(spark, rows, tmp_path / "stops", [4, 13])) == plain_fold(rows)
 
 
+def test_names_are_put_in_order_once_for_each_stretch(spark, tmp_path, monkeypatch):
+    table = spark.createDataFrame([snapshot(n, "Beta", former=["Alpha", None, "Beta", "Alpha"]) for n in range(3)], SNAPSHOTS)
+    name_stretches, listed = identity.name_stretches, []
+    monkeypatch.setattr(identity, "name_stretches", lambda rows: listed.append(rows.first().locked_names) or name_stretches(rows))
+    release = identity.fold_new_days(spark, table, str(tmp_path))
+    assert listed == [["Beta", "Alpha", None, "Beta", "Alpha"]]
+    assert [x.name for x in identity.current_entities(spark, release).first().locks] == ["Alpha", "Beta"]
+
+
 def test_renames_returns_and_merges(spark, tmp_path):
     # Made-up: Beta becomes Gamma; Delta and Alpha are away for more than a week
     # of snapshots and get new ids, and only Delta comes back in its group.
