@@ -246,6 +246,27 @@ def test_enrichment_overrides_and_unresolved_rows(spark, tmp_path):
         ("Gamma", 1, new_id("Beta", 0), 2), ("Nobody", 1, "", 1), ("Nobody", 1, "", 1)])
 
 
+def test_ids_are_joined_without_sorting_the_rows(spark, tmp_path, capsys):
+    table = spark.createDataFrame([snapshot(0, "Alpha"), snapshot(1, "Alpha")], SNAPSHOTS)
+    release = identity.fold_new_days(spark, table, str(tmp_path))
+    rows = table.selectExpr("raw_file_id", "profile.name", "source_file_date AS snapshot_date", "source_file_modified_at AS fetched_at", "source_file_modified_at")
+    overrides = spark.createDataFrame([], "snapshot_id string, name string, source_file_date date, character_id string, processed_at timestamp")
+    identity.enrich_history(spark, rows, release, overrides).explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
+def test_the_gate_enriches_the_newest_day_only(spark, odd, monkeypatch):
+    class Enriched(Exception):
+        pass
+
+    def stop(spark, rows, *_):
+        raise Enriched(rows.select("snapshot_date").distinct().count())
+
+    monkeypatch.setattr(identity, "enrich_history", stop)
+    with pytest.raises(Enriched, match="^1$"):
+        identity.unresolved_identity_gate(spark, odd)
+
+
 def test_cohorts_read_the_stored_periods(spark, odd, capsys):
     identity.cohort_retention_job(spark, odd).explain()
     assert capsys.readouterr().out.count("FileScan") == 2
